@@ -19,6 +19,14 @@ SNAPSHOT_ROOT = "fleet/"
 SNAPSHOT_TREE_SQL = f"""WITH {snapshot_rows_cte(SNAPSHOT_ROOT)}
 SELECT date, serial_number, model, capacity_bytes, failure, {", ".join(SMART_COLUMNS)}, file_path FROM snap"""
 
+# DuckDB statement of the compacted table: snapshot rows without lineage.
+COMPACT_SNAPSHOTS_SQL = f"""WITH {snapshot_rows_cte(SNAPSHOT_ROOT)}
+SELECT date, serial_number, model, capacity_bytes, failure, {", ".join(SMART_COLUMNS)} FROM snap"""
+
+# DuckDB statement of one folder's rows: files directly inside fleet/data_Q1_2023.
+READ_SNAPSHOTS_SQL = f"""WITH {snapshot_rows_cte(folder="fleet/data_Q1_2023")}
+SELECT date, serial_number, model, capacity_bytes, failure, {", ".join(SMART_COLUMNS)}, file_path FROM snap"""
+
 # DuckDB statement of the failure log: accepted files with a plain date name, one row per input row.
 FAILURE_LOG_SQL = """
 SELECT CAST(strptime(f.file_name, '%Y-%m-%d.csv') AS DATE) AS date, d.serial_number, d.model,

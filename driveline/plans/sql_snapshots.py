@@ -18,13 +18,15 @@ _SMART_VALUES = ",\n       ".join(
 _SMART_PRESENT = ",\n       ".join(f"list_contains(f.header, '{c}') AS has_{c}" for c in SMART_COLUMNS)
 
 
-def snapshot_rows_cte(root: str = "fleet/") -> str:
-    """``snap``: accepted files under root, one row per disk and day, plus ``has_<col>`` header flags."""
+def snapshot_rows_cte(root: str = "fleet/", folder: str | None = None) -> str:
+    """``snap``: accepted files under root (or directly in folder), one row per disk and day,
+    plus ``has_<col>`` header flags."""
+    where = f"folder = '{folder}'" if folder else f"starts_with(file_path, '{root}')"
     return f"""
 accepted AS (
   SELECT file_path, header FROM day_files
   WHERE file_name LIKE '%.csv' AND list_contains(header, 'serial_number')
-    AND list_contains(header, 'failure') AND starts_with(file_path, '{root}')
+    AND list_contains(header, 'failure') AND {where}
 ),
 snap AS (
   SELECT d.date, d.serial_number, d.model, d.capacity_bytes, d.failure,
