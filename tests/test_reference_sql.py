@@ -1,0 +1,62 @@
+"""Each job equals the DuckDB statement of what it returns, on the delivered sf0.001 tables."""
+
+import pytest
+
+from driveline.plans import forecast, lifetimes, preparation, snapshots, training
+from tests.conftest import duck_over
+from tests.helpers import bag_of
+
+CASES = [
+    (lifetimes.failure_episodes_job, lifetimes.FAILURE_EPISODES_SQL),
+    (lifetimes.record_failure_episodes_job, lifetimes.RECORD_FAILURE_EPISODES_SQL),
+    (lifetimes.dedupe_episode_log_job, lifetimes.DEDUPE_EPISODE_LOG_SQL),
+    (lifetimes.trimmed_lifetime_by_model_job, lifetimes.TRIMMED_LIFETIME_BY_MODEL_SQL),
+    (lifetimes.mean_lifetime_by_model_job, lifetimes.MEAN_LIFETIME_BY_MODEL_SQL),
+    (lifetimes.rank_lifetimes_job, lifetimes.RANK_LIFETIMES_SQL),
+    (lifetimes.shortest_fraction_job, lifetimes.SHORTEST_FRACTION_SQL),
+    (lifetimes.fleet_lifetime_report_job, lifetimes.FLEET_LIFETIME_REPORT_SQL),
+    (snapshots.read_snapshot_tree_job, snapshots.SNAPSHOT_TREE_SQL),
+    (snapshots.read_snapshots_job, snapshots.READ_SNAPSHOTS_SQL),
+    (snapshots.snapshot_file_audit_job, snapshots.SNAPSHOT_FILE_AUDIT_SQL),
+    (snapshots.read_failure_log_job, snapshots.FAILURE_LOG_SQL),
+    (snapshots.preview_snapshots_job, snapshots.PREVIEW_SNAPSHOTS_SQL),
+    (snapshots.compact_snapshots_job, snapshots.COMPACT_SNAPSHOTS_SQL),
+    (training.build_training_table_job, training.BUILD_TRAINING_TABLE_SQL),
+    (training.resume_training_table_job, training.BUILD_TRAINING_TABLE_SQL),
+    (training.checkpoint_disk_state_job, training.CHECKPOINT_DISK_STATE_SQL),
+    (training.disk_lifetime_state_job, training.DISK_LIFETIME_STATE_SQL),
+    (training.latest_smart_readings_job, training.LATEST_SMART_READINGS_SQL),
+    (training.upsert_smart_features_job, training.LATEST_SMART_READINGS_SQL),
+    (training.appearance_counts_job, training.APPEARANCE_COUNTS_SQL),
+    (forecast.horizon_buckets_job, forecast.HORIZON_BUCKETS_SQL),
+    (forecast.fleet_forecast_job, forecast.FLEET_FORECAST_SQL),
+    (forecast.fleet_forecast_by_terabytes_job, forecast.FLEET_FORECAST_BY_TERABYTES_SQL),
+    (forecast.negative_prediction_count_job, forecast.NEGATIVE_PREDICTION_COUNT_SQL),
+    (preparation.null_profile_job, preparation.NULL_PROFILE_SQL),
+    (preparation.prepare_training_rows_job, preparation.PREPARE_TRAINING_ROWS_SQL),
+    (preparation.label_distribution_job, preparation.LABEL_DISTRIBUTION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_equals_sql(spark, small_tables, job, sql):
+    con = duck_over(small_tables)
+    want = con.execute(sql)
+    cols = [d[0] for d in want.description]
+    df = job(spark, small_tables)
+    assert df.columns == cols
+    assert bag_of(df.collect()) == bag_of(want.fetchall())
+
+
+ORDERED = [
+    (forecast.fleet_forecast_job, forecast.FLEET_FORECAST_SQL),
+    (preparation.label_distribution_job, preparation.LABEL_DISTRIBUTION_SQL),
+    (snapshots.preview_snapshots_job, snapshots.PREVIEW_SNAPSHOTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ORDERED, ids=[c[0].__name__ for c in ORDERED])
+def test_job_row_order(spark, mid_tables, job, sql):
+    want = duck_over(mid_tables).execute(sql).fetchall()
+    got = job(spark, mid_tables).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
