@@ -50,6 +50,10 @@ SELECT f.file_path,
        CAST((SELECT count(*) FROM drive_days d WHERE d.file_path = f.file_path) AS BIGINT) AS row_count
 FROM day_files f"""
 
+# DuckDB statement of the reject list: CSV files whose header lacks a required column.
+REJECTED_FILES_SQL = """SELECT file_path FROM day_files WHERE file_name LIKE '%.csv'
+  AND NOT coalesce(list_contains(header, 'serial_number') AND list_contains(header, 'failure'), false)"""
+
 # DuckDB statement of the preview: first five snapshot rows in key order.
 PREVIEW_SNAPSHOTS_SQL = f"""WITH {snapshot_rows_cte(SNAPSHOT_ROOT)}
 SELECT date, serial_number, model, capacity_bytes, failure FROM snap

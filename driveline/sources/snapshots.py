@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from driveline.functions import date_from_file_name, failure_flag
 from driveline.operators.joins import bounded_broadcast
+from driveline.sources.tables import spread_narrow
 from driveline.schema import CAPACITY, DATE, FAILURE, KEY, MODEL, REQUIRED_COLUMNS, smart_order
 
 PRESENT = "_smart_present"
@@ -90,7 +91,7 @@ def raw_snapshot_rows(
 ) -> DataFrame:
     """Rows of accepted files with values bound by header; repeats not yet removed."""
     files = bounded_broadcast(accepted_files(day_files, smart, root, folder))
-    rows = drive_days.join(files, FILE_PATH)
+    rows = spread_narrow(drive_days).join(files, FILE_PATH)
     values = [F.when(F.col(PRESENT)[i], F.col(c)).alias(c) for i, c in enumerate(smart)]
     return rows.select(
         F.col(DATE),

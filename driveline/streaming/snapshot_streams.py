@@ -175,8 +175,7 @@ def disk_state_stream(
         rows.unpersist()
 
     run_available(snapshot_stream(spark, landing_dir, batch_schema(spark, landing_dir), files_per_trigger), handle, checkpoint_location)
-    state = stores.read_latest(spark, states)
-    return lt.training_table(state, smart, lt.last_date_of(state))
+    return lt.training_table(stores.read_latest(spark, states), smart)
 
 
 def _episode_state(rows: DataFrame) -> DataFrame:
