@@ -15,6 +15,8 @@ SMART_COLUMNS = [f"smart_{a}_normalized" for a in DELIVERED_SMART_ATTRIBUTES] +
 _SMART_VALUES = ",\n       ".join(
     f"CASE WHEN list_contains(f.header, '{c}') THEN d.{c} END AS {c}" for c in SMART_COLUMNS
 )
+# Copies equal in loaded_at and file_path: prefer, field by field, the greater (non-null) value.
+_TIE_BREAK = ", ".join(f"d.{c} DESC NULLS LAST" for c in ["model", "capacity_bytes", "failure", *SMART_COLUMNS])
 _SMART_PRESENT = ",\n       ".join(f"list_contains(f.header, '{c}') AS has_{c}" for c in SMART_COLUMNS)
 
 
@@ -35,7 +37,7 @@ snap AS (
        {_SMART_PRESENT}
   FROM drive_days d JOIN accepted f ON d.file_path = f.file_path
   QUALIFY row_number() OVER (PARTITION BY d.serial_number, d.date
-                             ORDER BY d.loaded_at DESC, d.file_path DESC) = 1
+                             ORDER BY d.loaded_at DESC, d.file_path DESC, {_TIE_BREAK}) = 1
 )"""
 
 
