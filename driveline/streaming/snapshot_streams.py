@@ -53,6 +53,8 @@ class SnapshotBatches:
         self.root = root
         self.history = state_dir + "/history"
         self.state_dir = state_dir
+        self._written: dict[str, int] = {}
+        self._has_history: bool | None = None
 
     def rows(self, batch: DataFrame) -> DataFrame:
         raw = snap.raw_snapshot_rows(batch, self.day_files, self.smart, self.root)
@@ -64,13 +66,36 @@ class SnapshotBatches:
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
         hs.write_batch(rows, self.history, batch_id)
+        self._has_history = True
 
-    def previous_version(self, base: str, batch_id: int) -> DataFrame | None:
-        """The table ``base`` as the latest batch before ``batch_id`` left it."""
-        if not stores.exists(self.spark, base):
+    def earlier_rows(self, batch_id: int, days: list) -> DataFrame | None:
+        """History of batches before this one, for ``days`` only."""
+        if self._has_history is None:
+            self._has_history = stores.exists(self.spark, self.history)
+        if not self._has_history:
             return None
-        row = self.spark.read.parquet(base).where(F.col("v") < batch_id).agg(F.max("v")).first()
-        return None if row[0] is None else stores.read_version(self.spark, base, int(row[0]))
+        return hs.read_before(self.spark, self.history, batch_id, days)
+
+    def previous_version(self, base: str, batch_id: int) -> DataFrame | None:
+        """The table ``base`` as the latest batch before ``batch_id`` left it.
+
+        Batches of one query run in order, so after the first lookup the last
+        version written by this handler is the answer; only the first batch
+        after a restart lists the stored versions.
+        """
+        known = self._written.get(base)
+        if known is None or known >= batch_id:
+            if not stores.exists(self.spark, base):
+                return None
+            row = self.spark.read.parquet(base).where(F.col("v") < batch_id).agg(F.max("v")).first()
+            if row[0] is None:
+                return None
+            known = int(row[0])
+        return stores.read_version(self.spark, base, known)
+
+    def write_version(self, df: DataFrame, base: str, batch_id: int) -> None:
+        stores.write_version(df, base, batch_id)
+        self._written[base] = batch_id
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -128,11 +153,11 @@ def appearance_counts_stream(
         rows = b.rows(batch).cache()
         days = b.days(rows)
         if days:
-            fresh, _ = hs.classify(rows, hs.read_before(spark, b.history, batch_id, days), smart)
+            fresh, _ = hs.classify(rows, b.earlier_rows(batch_id, days), smart)
             delta = lt.appearance_counts(fresh)
             prev = b.previous_version(counts, batch_id)
             merged = delta if prev is None else lt.add_counts(prev, delta)
-            stores.write_version(_checkpointed(merged), counts, batch_id)
+            b.write_version(_checkpointed(merged), counts, batch_id)
             b.record(rows, batch_id)
         rows.unpersist()
 
@@ -162,7 +187,7 @@ def disk_state_stream(
         rows = b.rows(batch).cache()
         days = b.days(rows)
         if days:
-            fresh, replaced = hs.classify(rows, hs.read_before(spark, b.history, batch_id, days), smart)
+            fresh, replaced = hs.classify(rows, b.earlier_rows(batch_id, days), smart)
             b.record(rows, batch_id)
             prev = b.previous_version(states, batch_id)
             delta = lt.fold_state(fresh, smart)
@@ -171,7 +196,7 @@ def disk_state_stream(
             if redo.limit(1).count():
                 history = hs.current_rows(spark, b.history, batch_id, smart).join(redo, KEY, "left_semi")
                 state = state.join(redo, KEY, "left_anti").unionByName(lt.fold_state(history, smart))
-            stores.write_version(_checkpointed(state), states, batch_id)
+            b.write_version(_checkpointed(state), states, batch_id)
         rows.unpersist()
 
     run_available(snapshot_stream(spark, landing_dir, batch_schema(spark, landing_dir), files_per_trigger), handle, checkpoint_location)
@@ -215,7 +240,7 @@ def failure_episodes_stream(
         rows = b.rows(batch).cache()
         days = b.days(rows)
         if days:
-            fresh, replaced = hs.classify(rows, hs.read_before(spark, b.history, batch_id, days), smart)
+            fresh, replaced = hs.classify(rows, b.earlier_rows(batch_id, days), smart)
             b.record(rows, batch_id)
             prev_state = b.previous_version(states, batch_id)
             prev_log = b.previous_version(logs, batch_id)
@@ -250,8 +275,8 @@ def failure_episodes_stream(
             log = log_parts[0] if len(log_parts) == 1 else log_parts[0].unionByName(log_parts[1])
             if prev_log is not None:
                 log = prev_log.join(late, KEY, "left_anti").unionByName(log)
-            stores.write_version(_checkpointed(state), states, batch_id)
-            stores.write_version(_checkpointed(log), logs, batch_id)
+            b.write_version(_checkpointed(state), states, batch_id)
+            b.write_version(_checkpointed(log), logs, batch_id)
             late.unpersist()
         rows.unpersist()
 
