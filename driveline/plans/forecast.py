@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driveline.operators import forecast as fc
 from driveline.session import new_run_dir
+from driveline.sources.csv_days import write_csv_table
 from driveline.sources.tables import load
 
 _BUCKET = """CASE WHEN m IS NULL OR isnan(m) THEN 5 WHEN m <= 3 THEN 1 WHEN m <= 6 THEN 2
@@ -50,7 +51,7 @@ def write_forecast(forecast: DataFrame, path: str) -> None:
 
     The forecast is bounded by capacities x models x 4 rows, so one file is fine.
     """
-    forecast.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    write_csv_table(forecast, path, single_file=True)
 
 
 def fleet_forecast_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

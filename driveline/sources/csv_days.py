@@ -118,3 +118,19 @@ def read_day_files(
         cols.append(raw.try_cast(column_type(name)).alias(name))
     rows = parsed.select(*cols, "file_path", "loaded_at")
     return rows, listing
+
+
+def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
+    """One headered CSV table (for example a training or holdout export), typed by column name.
+
+    Columns keep their header names and are read as text first, then cast with
+    the same name rules as day files, so no schema inference pass is needed.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return raw.select(*[F.col(f"`{c}`").try_cast(column_type(c)).alias(c) for c in raw.columns])
+
+
+def write_csv_table(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write a headered CSV table without an index column; ``single_file`` only for bounded outputs."""
+    out = df.coalesce(1) if single_file else df
+    out.write.mode("overwrite").option("header", True).csv(path)

@@ -196,3 +196,20 @@ def snapshot_file_audit(day_files: DataFrame, drive_days: DataFrame) -> DataFram
 def preview_snapshots(snapshots: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` snapshot rows in (serial_number, date) order: a distributed top-k."""
     return snapshots.select(DATE, KEY, MODEL, CAPACITY, FAILURE).orderBy(KEY, DATE).limit(n)
+
+
+def align_smart_schema(df: DataFrame, smart: list[str]) -> DataFrame:
+    """Add every SMART column in ``smart`` that ``df`` lacks, as typed nulls, in one select."""
+    have = set(df.columns)
+    extra = [
+        F.lit(None).cast("bigint" if c.endswith("_raw") else "double").alias(c) for c in smart if c not in have
+    ]
+    return df.select("*", *extra)
+
+
+def union_snapshots(frames: list[DataFrame]) -> DataFrame:
+    """Union by column name; a column missing from one input is null on its rows."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
