@@ -73,6 +73,15 @@ def fit_learner(
     return [model, back]
 
 
+def label_scale(stages: list) -> tuple[float, float]:
+    """(center, spread) of a scaled-label fit, read back from its output stage."""
+    import re
+
+    statement = stages[-1].getStatement()
+    spread, center = re.search(r"_raw_prediction \* (\S+) \+ (\S+) AS", statement).groups()
+    return float(center), float(spread)
+
+
 def apply_stages(stages: list, df: DataFrame) -> DataFrame:
     for s in stages:
         df = s.transform(df)

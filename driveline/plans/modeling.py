@@ -109,39 +109,58 @@ def holdout_evaluation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def patience_stop(errors: list[float], patience: int) -> int:
+    """Rounds to keep: the best round seen before ``patience`` rounds pass without improvement."""
+    best, best_err = 0, float("inf")
+    for i, err in enumerate(errors):
+        if err < best_err:
+            best, best_err = i, err
+        elif i - best >= patience:
+            break
+    return best + 1
+
+
 def fit_boosted_trees_job(
     spark: SparkSession,
     tables_dir: str,
     rounds: int = 100,
     rate: float = 0.1,
     depth: int = 12,
-    validation_tol: float = 0.01,
+    patience: int = 50,
     model_path: str | None = None,
 ) -> DataFrame:
-    """Absolute-loss boosted trees with early stopping on the 80/20 split's test side.
+    """Absolute-loss boosted trees, stopped early on the 80/20 split's test side.
 
-    MLlib stops when a round improves validation error by less than
-    ``validation_tol`` (relative) instead of after a fixed number of idle rounds.
+    All ``rounds`` are boosted once; the validation error after every round
+    (``evaluateEachIteration``) then picks the best round before ``patience``
+    rounds pass without improvement, and the model is refitted with that many
+    rounds. Boosting with a fixed seed and no subsampling repeats its first
+    rounds exactly, so the refit equals the stopped model.
     """
-    table, train, test = _split(spark, tables_dir)
-    spec = feature_spec(table)
-    both = train.withColumn("_is_val", F.lit(False)).unionByName(test.withColumn("_is_val", F.lit(True)))
-    enc = encoder(spec).fit(train)
-    encoded = enc.transform(both).cache()
-    learner = lrn.boosted("boosted_absolute", rounds=rounds, depth=depth, rate=rate, loss="absolute")
-    stages = rg.fit_learner(learner, encoded, category_slots(enc), validation_col="_is_val")
-    stages[0] = stages[0].copy()
-    gbt = stages[0]
-    scored = rg.apply_stages(stages, encoded)
-    train_m = rg.regression_metrics(scored.where(~F.col("_is_val")))
-    val_m = rg.regression_metrics(scored.where(F.col("_is_val")))
-    baseline = rg.constant_mae(test, rg.median_of(train, LABEL))
     from pyspark.ml import PipelineModel
 
+    table, train, test = _split(spark, tables_dir)
+    enc = encoder(feature_spec(table)).fit(train)
+    train_enc, test_enc = enc.transform(train).cache(), enc.transform(test).cache()
+    slots = category_slots(enc)
+    full = lrn.boosted("boosted_absolute", rounds=rounds, depth=depth, rate=rate, loss="absolute")
+    stages = rg.fit_learner(full, train_enc, slots)
+    center, spread = rg.label_scale(stages)
+    scaled_test = test_enc.withColumn("_label_scaled", (F.col(LABEL) - F.lit(center)) / F.lit(spread))
+    errors = stages[0].evaluateEachIteration(scaled_test, "absolute")
+    used = patience_stop(list(errors), patience)
+    if used < rounds:
+        stages = rg.fit_learner(
+            lrn.boosted("boosted_absolute", rounds=used, depth=depth, rate=rate, loss="absolute"), train_enc, slots
+        )
+    train_m = rg.regression_metrics(rg.apply_stages(stages, train_enc))
+    val_m = rg.regression_metrics(rg.apply_stages(stages, test_enc))
+    baseline = rg.constant_mae(test, rg.median_of(train, LABEL))
     rg.save_model(PipelineModel(stages=list(enc.stages) + stages), model_path or new_run_dir(spark, "boosted_trees"))
-    encoded.unpersist()
+    train_enc.unpersist()
+    test_enc.unpersist()
     return spark.createDataFrame(
-        [(int(gbt.getNumTrees), train_m["mae"], val_m["mae"], baseline)],
+        [(int(stages[0].getNumTrees), train_m["mae"], val_m["mae"], baseline)],
         "rounds_used INT, train_mae DOUBLE, val_mae DOUBLE, baseline_mae DOUBLE",
     )
 

@@ -110,3 +110,23 @@ def test_record_episodes_is_idempotent(spark, scratch):
     second = append_failure_episodes(spark, episodes, log).collect()
     assert len(first) == len(second) == 5
     assert {r.start_date for r in first} >= {"2023-01-01 00:00:00"}
+
+
+def test_percentiles_within_rank_tolerance(spark, mid_tables):
+    from driveline.plans.lifetimes import _log_lengths
+
+    lengths = _log_lengths(spark, mid_tables)
+    by_model = {}
+    for r in lengths.select("model", "diff").collect():
+        by_model.setdefault(r.model, []).append(r.diff)
+    got = ep.lifetime_percentiles_by_model(lengths).collect()
+    assert len(got) == 2 * len(by_model)
+    import math
+
+    for r in got:
+        values = sorted(by_model[r.model])
+        n = len(values)
+        assert r.episodes == n
+        exact_pos = math.ceil(r.q * n)
+        ranks = [i + 1 for i, v in enumerate(values) if v == r.lifetime_days]
+        assert ranks and min(abs(k - exact_pos) for k in ranks) <= 0.01 * n + 1e-9

@@ -113,3 +113,11 @@ def test_metrics_laws(spark):
     df = spark.createDataFrame([(1.0, 2.0), (3.0, 3.0), (10.0, 4.0)], "prediction DOUBLE, hard_live_cost DOUBLE")
     m = rg.regression_metrics(df)
     assert m["rows"] == 3 and abs(m["mae"] - 7 / 3) < 1e-12 and m["rmse"] >= m["mae"]
+
+
+def test_patience_stop():
+    from driveline.plans.modeling import patience_stop
+
+    assert patience_stop([5, 4, 3, 3.5, 3.6, 3.7], 2) == 3
+    assert patience_stop([5, 4, 3, 2, 1], 50) == 5
+    assert patience_stop([1, 2, 3, 4], 50) == 1
