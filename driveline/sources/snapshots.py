@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driveline.functions import date_from_file_name, failure_flag
-from driveline.operators.joins import bounded_broadcast
+from driveline.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 from driveline.sources.tables import spread_narrow
 from driveline.schema import CAPACITY, DATE, FAILURE, KEY, MODEL, REQUIRED_COLUMNS, smart_order
 
@@ -86,11 +86,44 @@ def accepted_files(day_files: DataFrame, smart: list[str], root: str = "fleet/",
     return cat.select(FILE_PATH, "file_date", PRESENT)
 
 
+def catalog_facts(
+    day_files: DataFrame, drive_days: DataFrame | None, root: str = "fleet/", folder: str | None = None
+) -> tuple[list[str], int]:
+    """SMART columns named in any header, and the number of accepted files, from one small aggregation."""
+    cat = file_catalog(day_files, [])
+    cat = cat.where(_in_folder(folder)) if folder is not None else cat.where(_under(root))
+    names = day_files.select(
+        F.col(FILE_PATH), F.explode_outer(F.filter("header", lambda x: x.startswith("smart_"))).alias("_c")
+    )
+    accepted = cat.where("accepted").select(FILE_PATH, F.lit(True).alias("_ok"))
+    row = names.join(accepted, FILE_PATH, "left").agg(
+        F.collect_set("_c").alias("names"), F.count_distinct(F.when(F.col("_ok"), F.col(FILE_PATH))).alias("n")
+    ).first()
+    cols = smart_order(row["names"] or [])
+    if drive_days is not None:
+        have = set(drive_days.columns)
+        cols = [c for c in cols if c in have]
+    return cols, int(row["n"] or 0)
+
+
 def raw_snapshot_rows(
-    drive_days: DataFrame, day_files: DataFrame, smart: list[str], root: str = "fleet/", folder: str | None = None
+    drive_days: DataFrame,
+    day_files: DataFrame,
+    smart: list[str],
+    root: str = "fleet/",
+    folder: str | None = None,
+    accepted_count: int | None = None,
 ) -> DataFrame:
-    """Rows of accepted files with values bound by header; repeats not yet removed."""
-    files = bounded_broadcast(accepted_files(day_files, smart, root, folder))
+    """Rows of accepted files with values bound by header; repeats not yet removed.
+
+    The accepted-file list is broadcast when its counted size is within the
+    broadcast bound; ``accepted_count`` passes a count already taken.
+    """
+    files = accepted_files(day_files, smart, root, folder)
+    if accepted_count is None:
+        files = bounded_broadcast(files)
+    elif accepted_count <= BROADCAST_MAX_ROWS:
+        files = F.broadcast(files)
     rows = spread_narrow(drive_days).join(files, FILE_PATH)
     values = [F.when(F.col(PRESENT)[i], F.col(c)).alias(c) for i, c in enumerate(smart)]
     return rows.select(
@@ -133,8 +166,11 @@ def snapshot_rows_internal(
     smart: list[str] | None = None,
 ) -> tuple[DataFrame, list[str]]:
     """Snapshot rows with lineage (file_path, loaded_at) and header flags, plus the SMART column list."""
-    smart = smart if smart is not None else header_smart_columns(day_files, drive_days)
-    rows = raw_snapshot_rows(drive_days, day_files, smart, root, folder)
+    if smart is None:
+        smart, count = catalog_facts(day_files, drive_days, root, folder)
+    else:
+        count = None
+    rows = raw_snapshot_rows(drive_days, day_files, smart, root, folder, accepted_count=count)
     return latest_per_disk_day(rows, smart), smart
 
 
