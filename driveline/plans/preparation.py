@@ -38,7 +38,7 @@ assert len(DELIVERED_SMART_ATTRIBUTES) * 2 == len(SMART_COLUMNS)
 
 
 def null_profile_job(spark: SparkSession, tables_dir: str, threshold: float = pr.SPARSE_THRESHOLD) -> DataFrame:
-    """Null count and fraction per training-table column and the sparse-rule verdict."""
+    """Null count and fraction per training-table column and whether the sparse-column rule keeps it."""
     return pr.null_profile(load(spark, tables_dir, "training_disks"), threshold)
 
 

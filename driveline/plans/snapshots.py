@@ -15,7 +15,7 @@ from driveline.sources.tables import FLEET_TABLES, load
 
 SNAPSHOT_ROOT = "fleet/"
 
-# DuckDB statement of the snapshot rows: the reference for read_snapshot_tree.
+# DuckDB statement of the snapshot rows, as read_snapshot_tree returns them.
 SNAPSHOT_TREE_SQL = f"""WITH {snapshot_rows_cte(SNAPSHOT_ROOT)}
 SELECT date, serial_number, model, capacity_bytes, failure, {", ".join(SMART_COLUMNS)}, file_path FROM snap"""
 
