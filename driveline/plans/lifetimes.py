@@ -65,6 +65,16 @@ SELECT model, avg(diff) AS percentile FROM r WHERE rn <= floor(n * CAST(0.9 AS D
 MEAN_LIFETIME_BY_MODEL_SQL = f"""WITH {LOG_LENGTHS_CTE}
 SELECT model, avg(diff) AS mean_days, count(*) AS episodes FROM lengths GROUP BY model"""
 
+# DuckDB statement of the per-model quantiles: the ceil(q * n)-th smallest length, the rank taken in
+# double as the quantile sketch does. The approximate job equals it whenever the sketch holds every
+# value, as on small logs; on large ones it stays within the sketch's rank error.
+LIFETIME_PERCENTILES_BY_MODEL_SQL = f"""WITH {LOG_LENGTHS_CTE},
+r AS (SELECT model, diff, row_number() OVER (PARTITION BY model ORDER BY diff) AS rn,
+             count(*) OVER (PARTITION BY model) AS n FROM lengths),
+qs AS (SELECT unnest([CAST(0.5 AS DOUBLE), CAST(0.9 AS DOUBLE)]) AS q)
+SELECT r.model, qs.q, r.diff AS lifetime_days, r.n AS episodes
+FROM r, qs WHERE r.rn = CAST(ceil(qs.q * r.n) AS BIGINT)"""
+
 # DuckDB statement of the report: trimmed mean over episodes extracted from snapshot rows.
 FLEET_LIFETIME_REPORT_SQL = f"""WITH {snapshot_rows_cte()}, {EPISODES_CTE},
 r AS (SELECT model, CAST(date_diff('day', start_date, failure_date) AS DOUBLE) AS diff,

@@ -15,6 +15,7 @@ CASES = [
     (lifetimes.rank_lifetimes_job, lifetimes.RANK_LIFETIMES_SQL),
     (lifetimes.shortest_fraction_job, lifetimes.SHORTEST_FRACTION_SQL),
     (lifetimes.fleet_lifetime_report_job, lifetimes.FLEET_LIFETIME_REPORT_SQL),
+    (lifetimes.lifetime_percentiles_by_model_job, lifetimes.LIFETIME_PERCENTILES_BY_MODEL_SQL),
     (snapshots.read_snapshot_tree_job, snapshots.SNAPSHOT_TREE_SQL),
     (snapshots.read_snapshots_job, snapshots.READ_SNAPSHOTS_SQL),
     (snapshots.snapshot_file_audit_job, snapshots.SNAPSHOT_FILE_AUDIT_SQL),
