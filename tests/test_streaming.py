@@ -7,7 +7,7 @@ from driveline.operators import episodes as ep
 from driveline.plans.training import build_training_table
 from driveline.sources.snapshots import header_smart_columns, read_snapshot_tree, snapshot_rows_internal
 from driveline.streaming import snapshot_streams as ss
-from tests.fleet_fixtures import DAY_FILES_SCHEMA, DRIVE_DAYS_SCHEMA, HEADER, SMART, day_path
+from tests.fleet_fixtures import DAY_FILES_SCHEMA, DRIVE_DAYS_SCHEMA, HEADER, day_path
 from tests.helpers import bag_of
 
 
