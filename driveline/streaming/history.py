@@ -50,9 +50,16 @@ def classify(batch_rows: DataFrame, earlier: DataFrame | None, smart: list[str])
     return batch_rows.join(fresh, [KEY, DATE], "left_semi"), batch_rows.join(wins, [KEY, DATE], "left_semi")
 
 
-def current_rows(spark: SparkSession, history: str, through_batch: int, smart: list[str], days=None) -> DataFrame:
-    """History through ``through_batch`` with one row per disk and day (latest load wins)."""
+def current_rows(
+    spark: SparkSession, history: str, through_batch: int, smart: list[str], days=None, after=None
+) -> DataFrame:
+    """History through ``through_batch`` with one row per disk and day (latest load wins).
+
+    ``days`` keeps only those days; ``after`` only days after it (both prune date folders).
+    """
     df = spark.read.parquet(history).where(F.col(BATCH) <= through_batch)
     if days is not None:
         df = df.where(F.col(DATE).isin(days))
+    if after is not None:
+        df = df.where(F.col(DATE) > F.lit(after))
     return latest_per_disk_day(df.drop(BATCH), smart)

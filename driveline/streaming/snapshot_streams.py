@@ -232,8 +232,9 @@ def failure_episodes_stream(
     Per disk the stream holds the last day seen and the start of the open
     episode. A disk whose new rows all follow its last day continues from that
     state alone (the open start acts as one healthy row). A disk hit by a late
-    day or a replaced row is recomputed from its history, and its episodes in
-    the log are replaced, so every episode ends up in the log exactly once.
+    day or a replaced row is recomputed from its last logged failure before the
+    earliest affected day, and its later episodes in the log are replaced, so
+    every episode ends up in the log exactly once.
     """
     b = SnapshotBatches(spark, day_files, smart, state_dir)
     states, logs = state_dir + "/episode_state", state_dir + "/episode_log"
@@ -253,9 +254,19 @@ def failure_episodes_stream(
                 first_new = first_new.withColumn("last_date", F.lit(None).cast("date")).withColumn(
                     "open_start", F.lit(None).cast("date")
                 )
-            late = first_new.where(F.col("_first_new") <= F.col("last_date")).select(KEY).unionByName(
-                replaced.select(KEY)
-            ).distinct().cache()
+            late_days = first_new.where(F.col("_first_new") <= F.col("last_date")).select(
+                KEY, F.col("_first_new").alias("_since")
+            ).unionByName(replaced.groupBy(KEY).agg(F.min(DATE).alias("_since")))
+            late_days = late_days.groupBy(KEY).agg(F.min("_since").alias("_since"))
+            # a late disk restarts from its last logged failure before its earliest late day: the
+            # episode state machine resets after every failure, so earlier episodes stay as logged
+            if prev_log is not None:
+                cuts = late_days.join(prev_log.select(KEY, "failure_date"), KEY, "left").groupBy(KEY).agg(
+                    F.max(F.when(F.col("failure_date") < F.col("_since"), F.col("failure_date"))).alias("_cut")
+                )
+            else:
+                cuts = late_days.select(KEY, F.lit(None).cast("date").alias("_cut"))
+            late = cuts.cache()
             in_order = first_new.join(late, KEY, "left_anti")
             carried = in_order.where(F.col("open_start").isNotNull()).select(
                 KEY, F.col("open_start").alias(DATE), F.lit(None).cast("string").alias(MODEL),
@@ -263,9 +274,17 @@ def failure_episodes_stream(
             )
             seq = fresh.join(in_order.select(KEY), KEY, "left_semi").select(KEY, DATE, MODEL, FAILURE).unionByName(carried)
             new_eps = ep.failure_episodes(seq)
-            redo_rows = hs.current_rows(spark, b.history, batch_id, smart).join(late, KEY, "left_semi") \
-                if late.limit(1).count() else None
-            touched = in_order.select(KEY).unionByName(late)
+            redo_rows = None
+            if late.limit(1).count():
+                bound = late.agg(F.min("_cut"), F.count(F.when(F.col("_cut").isNull(), 1))).first()
+                after = bound[0] if bound[1] == 0 else None
+                redo_rows = (
+                    hs.current_rows(spark, b.history, batch_id, smart, after=after)
+                    .join(late, KEY)
+                    .where(F.col("_cut").isNull() | (F.col(DATE) > F.col("_cut")))
+                    .drop("_cut")
+                )
+            touched = in_order.select(KEY).unionByName(late.select(KEY))
             state_parts = [_episode_state(seq)]
             log_parts = [new_eps]
             if redo_rows is not None:
@@ -276,7 +295,11 @@ def failure_episodes_stream(
                 state = prev_state.join(touched, KEY, "left_anti").unionByName(state)
             log = log_parts[0] if len(log_parts) == 1 else log_parts[0].unionByName(log_parts[1])
             if prev_log is not None:
-                log = prev_log.join(late, KEY, "left_anti").unionByName(log)
+                marks = late.select(KEY, "_cut", F.lit(True).alias("_late"))
+                kept = prev_log.join(marks, KEY, "left").where(
+                    F.col("_late").isNull() | (F.col("failure_date") <= F.col("_cut"))
+                ).select(*prev_log.columns)
+                log = kept.unionByName(log)
             b.write_version(_checkpointed(state), states, batch_id)
             b.write_version(_checkpointed(log), logs, batch_id)
             late.unpersist()
