@@ -85,9 +85,9 @@ r AS (SELECT model, CAST(date_diff('day', start_date, failure_date) AS DOUBLE) A
 SELECT model, avg(diff) AS percentile FROM r WHERE rn <= floor(n * CAST(0.9 AS DOUBLE)) GROUP BY model"""
 
 
-def failure_episodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Healthy-to-failed episodes per disk from the snapshot rows."""
-    return ep.failure_episodes(snapshot_rows(spark, tables_dir))
+def failure_episodes_job(spark: SparkSession, tables_dir: str, compacted_path: str | None = None) -> DataFrame:
+    """Healthy-to-failed episodes per disk from the snapshot rows (or a compacted snapshot table)."""
+    return ep.failure_episodes(snapshot_rows(spark, tables_dir, compacted_path=compacted_path))
 
 
 def record_failure_episodes_job(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:

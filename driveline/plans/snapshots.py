@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driveline.plans.sql_snapshots import SMART_COLUMNS, snapshot_rows_cte
-from driveline.schema import CAPACITY, DATE, FAILURE, KEY, MODEL
+from driveline.schema import CAPACITY, DATE, FAILURE, KEY, MODEL, smart_order
 from driveline.session import new_run_dir
 from driveline.sources import snapshots as snap
 from driveline.sources.tables import FLEET_TABLES, load
@@ -64,11 +64,24 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return load(spark, tables_dir, "drive_days"), load(spark, tables_dir, "day_files")
 
 
-def snapshot_rows(spark: SparkSession, tables_dir: str, root: str = SNAPSHOT_ROOT) -> DataFrame:
-    """Snapshot rows (with lineage and header flags) used by the other jobs."""
+def snapshot_rows(
+    spark: SparkSession, tables_dir: str, root: str = SNAPSHOT_ROOT, compacted_path: str | None = None
+) -> DataFrame:
+    """Snapshot rows (with lineage and header flags) used by the other jobs.
+
+    With ``compacted_path`` they come from a compacted snapshot table instead,
+    which skips the one-row-per-disk-day shuffle.
+    """
+    return snapshot_rows_and_columns(spark, tables_dir, root, compacted_path)[0]
+
+
+def snapshot_rows_and_columns(
+    spark: SparkSession, tables_dir: str, root: str = SNAPSHOT_ROOT, compacted_path: str | None = None
+) -> tuple[DataFrame, list[str]]:
+    if compacted_path is not None:
+        return compacted_snapshot_rows(spark, compacted_path)
     drive_days, day_files = _inputs(spark, tables_dir)
-    rows, _ = snap.snapshot_rows_internal(drive_days, day_files, root=root)
-    return rows
+    return snap.snapshot_rows_internal(drive_days, day_files, root=root)
 
 
 def read_snapshot_tree_job(spark: SparkSession, tables_dir: str, root: str = SNAPSHOT_ROOT) -> DataFrame:
@@ -188,7 +201,8 @@ def compact(
     rows, smart = snap.snapshot_rows_internal(drive_days, day_files, root=root)
     if since is not None:
         rows = rows.where(F.col(DATE) >= F.lit(since).cast("date"))
-    out = rows.select(*snap.public_columns(smart)).repartitionByRange(DATE, KEY)
+    lineage = [snap.FILE_PATH, snap.LOADED_AT, snap.PRESENT]
+    out = rows.select(*snap.public_columns(smart), *lineage).repartitionByRange(DATE, KEY)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -199,6 +213,7 @@ def compact(
 
 
 def read_compacted(spark: SparkSession, table_path: str, smart: list[str] | None = None) -> DataFrame:
+    """The compacted snapshot table with its public columns."""
     table = spark.read.parquet(table_path)
     smart = smart or [c for c in table.columns if c.startswith("smart_")]
     return table.select(
@@ -207,6 +222,21 @@ def read_compacted(spark: SparkSession, table_path: str, smart: list[str] | None
     )
 
 
+def compacted_snapshot_rows(spark: SparkSession, table_path: str) -> tuple[DataFrame, list[str]]:
+    """Snapshot rows from a compacted table, ready for the per-disk jobs without another dedupe.
+
+    The table already holds one row per disk and day with its lineage and
+    header flags; filters on ``date`` prune its date folders.
+    """
+    table = spark.read.parquet(table_path)
+    smart = smart_order(table.columns)
+    rows = table.select(
+        F.col(DATE).cast("date").alias(DATE), KEY, MODEL, F.col(CAPACITY).cast("bigint").alias(CAPACITY),
+        F.col(FAILURE).cast("int").alias(FAILURE), *smart, snap.FILE_PATH, snap.LOADED_AT, snap.PRESENT,
+    )
+    return rows, smart
+
+
 def compact_snapshots_job(spark: SparkSession, tables_dir: str, table_path: str | None = None, since=None) -> DataFrame:
     """Merge all day files into one date-partitioned snapshot table."""
     drive_days, day_files = _inputs(spark, tables_dir)

@@ -122,7 +122,10 @@ def compact_stream(
         days = b.days(rows)
         if days:
             b.record(rows, batch_id)
-            merged = hs.current_rows(spark, b.history, batch_id, smart, days).select(*snap.public_columns(smart))
+            lineage = [snap.FILE_PATH, snap.LOADED_AT, snap.PRESENT]
+            merged = hs.current_rows(spark, b.history, batch_id, smart, days).select(
+                *snap.public_columns(smart), *lineage
+            )
             (
                 merged.repartitionByRange(DATE, KEY).write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic").partitionBy(DATE).parquet(table_path)

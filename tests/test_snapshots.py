@@ -80,3 +80,18 @@ def test_merge_two_days_suffixes_clashes(spark):
     merged = merge_day_files(drive_days, day_files, day_path(DAYS[0]), f"fleet/data_Q1_2023/late/{DAYS[1]}.csv")
     assert "failure_dup" in merged.columns and "smart_5_raw_dup" in merged.columns
     assert {r.serial_number for r in merged.collect()} == {"A", "C"}
+
+
+def test_jobs_run_on_the_compacted_table(spark, scratch):
+    from driveline.operators import episodes as ep
+    from driveline.operators import lifetime as lt
+    from driveline.plans.snapshots import compacted_snapshot_rows
+    from tests.fleet_fixtures import label_fleet
+
+    drive_days, day_files = label_fleet(spark)
+    compact(spark, drive_days, day_files, scratch + "/c")
+    rows, smart = compacted_snapshot_rows(spark, scratch + "/c")
+    raw, raw_smart = snap.snapshot_rows_internal(drive_days, day_files)
+    assert smart == raw_smart
+    assert bag_of(ep.failure_episodes(rows).collect()) == bag_of(ep.failure_episodes(raw).collect())
+    assert bag_of(lt.fold_state(rows, smart).collect()) == bag_of(lt.fold_state(raw, smart).collect())
