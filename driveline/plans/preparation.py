@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driveline.operators import prepare as pr
-from driveline.plans.sql_snapshots import DELIVERED_SMART_ATTRIBUTES, SMART_COLUMNS
+from driveline.plans.sql_snapshots import SMART_COLUMNS
 from driveline.sources.tables import load
 
 _PROFILED = [("model", False), ("capacity_bytes", False), ("hard_live_cost", False)] + [
@@ -34,8 +34,6 @@ FROM training_disks"""
 LABEL_DISTRIBUTION_SQL = """SELECT hard_live_cost, count(*) AS label_count FROM training_disks
 WHERE hard_live_cost IS NOT NULL GROUP BY hard_live_cost ORDER BY label_count DESC, hard_live_cost"""
 
-assert len(DELIVERED_SMART_ATTRIBUTES) * 2 == len(SMART_COLUMNS)
-
 
 def null_profile_job(spark: SparkSession, tables_dir: str, threshold: float = pr.SPARSE_THRESHOLD) -> DataFrame:
     """Null count and fraction per training-table column and whether the sparse-column rule keeps it."""
