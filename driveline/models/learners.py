@@ -76,8 +76,12 @@ def extra_trees(name: str = "extra_trees", trees: int = 40, depth: int = 8) -> L
 
 
 def default_candidates() -> list[Learner]:
-    """Candidates for the lifetime model: three families."""
-    return [linear(), boosted(), random_forest()]
+    """Candidates for the lifetime model: three families.
+
+    The boosted candidate takes 20 rounds at rate 0.2 rather than 40 at 0.1: the
+    same total step, and each MLlib round carries a fixed scheduling cost.
+    """
+    return [linear(), boosted(rounds=20, rate=0.2), random_forest()]
 
 
 def family_candidates() -> list[Learner]:
