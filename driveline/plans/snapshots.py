@@ -50,6 +50,15 @@ SELECT f.file_path,
        CAST((SELECT count(*) FROM drive_days d WHERE d.file_path = f.file_path) AS BIGINT) AS row_count
 FROM day_files f"""
 
+# DuckDB statement of the table shapes, from the views' own column lists.
+TABLE_SHAPE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count,
+       CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = '{t}') AS INTEGER) AS column_count,
+       (SELECT list(column_name ORDER BY ordinal_position) FROM information_schema.columns
+        WHERE table_name = '{t}') AS column_names"""
+    for t in FLEET_TABLES
+)
+
 # DuckDB statement of the reject list: CSV files whose header lacks a required column.
 REJECTED_FILES_SQL = """SELECT file_path FROM day_files WHERE file_name LIKE '%.csv'
   AND NOT coalesce(list_contains(header, 'serial_number') AND list_contains(header, 'failure'), false)"""

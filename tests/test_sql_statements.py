@@ -21,6 +21,7 @@ CASES = [
     (snapshots.snapshot_file_audit_job, snapshots.SNAPSHOT_FILE_AUDIT_SQL),
     (snapshots.read_failure_log_job, snapshots.FAILURE_LOG_SQL),
     (snapshots.rejected_files_job, snapshots.REJECTED_FILES_SQL),
+    (snapshots.table_shape_job, snapshots.TABLE_SHAPE_SQL),
     (snapshots.preview_snapshots_job, snapshots.PREVIEW_SNAPSHOTS_SQL),
     (snapshots.compact_snapshots_job, snapshots.COMPACT_SNAPSHOTS_SQL),
     (training.build_training_table_job, training.BUILD_TRAINING_TABLE_SQL),
