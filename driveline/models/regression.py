@@ -99,19 +99,21 @@ def fit_candidates(
 ) -> list[FittedCandidate]:
     """Fit candidates (several at once from driver threads) and score each on the validation rows.
 
-    With ``time_limit`` (seconds), candidates not yet started when it runs out are skipped.
+    With ``time_limit`` (seconds), candidates not yet started when it runs out
+    are skipped; the first candidate always runs, so there is always a best model.
     """
     started = time.monotonic()
 
-    def run(learner: Learner):
-        if time_limit is not None and time.monotonic() - started > time_limit:
+    def run(indexed):
+        i, learner = indexed
+        if i > 0 and time_limit is not None and time.monotonic() - started > time_limit:
             return None
         stages = fit_learner(learner, train_enc, slots, label)
         score = regression_metrics(apply_stages(stages, val_enc), label)[metric]
         return FittedCandidate(learner, stages, score)
 
     with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        fitted = [f for f in pool.map(run, candidates) if f is not None]
+        fitted = [f for f in pool.map(run, list(enumerate(candidates))) if f is not None]
     return sorted(fitted, key=lambda f: (f.score, f.learner.name))
 
 

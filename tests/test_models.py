@@ -121,3 +121,9 @@ def test_patience_stop():
     assert patience_stop([5, 4, 3, 3.5, 3.6, 3.7], 2) == 3
     assert patience_stop([5, 4, 3, 2, 1], 50) == 5
     assert patience_stop([1, 2, 3, 4], 50) == 1
+
+
+def test_time_budget_keeps_one_candidate(spark):
+    table = planted(spark, n=120)
+    result = rg.fit_lifetime_model(table, time_limit=0.0)
+    assert result.leaderboard.count() >= 1
