@@ -52,3 +52,26 @@ def test_fit_predict_law(spark, mid_tables, scratch):
 def test_holdout_evaluation(spark, mid_tables):
     row = modeling.holdout_evaluation_job(spark, mid_tables).first()
     assert row.rmse >= row.mae and row.mae < row.baseline_mae and row.test_rows > 0
+
+
+def test_bagged_oof_beats_fold_medians(spark, mid_tables, scratch):
+    import statistics
+
+    from driveline.plans.ensembles import bagged_cross_validation_job
+
+    oof = bagged_cross_validation_job(spark, mid_tables, model_dir=scratch + "/bag").collect()
+    labels = {r.serial_number: r.hard_live_cost for r in load(spark, mid_tables, "training_disks").collect()
+              if r.hard_live_cost is not None}
+    assert len(oof) == 2 * len(labels)
+    model_err, median_err = [], []
+    for repeat in (1, 2):
+        rows = [r for r in oof if r.repeat == repeat]
+        sizes = [sum(1 for r in rows if r.fold == f) for f in range(1, 11)]
+        assert max(sizes) - min(sizes) <= 1
+        for fold in range(1, 11):
+            held = [r for r in rows if r.fold == fold]
+            train = [labels[r.serial_number] for r in rows if r.fold != fold]
+            med = statistics.median(train)
+            model_err += [abs(r.oof_prediction - labels[r.serial_number]) for r in held]
+            median_err += [abs(med - labels[r.serial_number]) for r in held]
+    assert sum(model_err) / len(model_err) < sum(median_err) / len(median_err)
