@@ -75,3 +75,12 @@ def test_bagged_oof_beats_fold_medians(spark, mid_tables, scratch):
             model_err += [abs(r.oof_prediction - labels[r.serial_number]) for r in held]
             median_err += [abs(med - labels[r.serial_number]) for r in held]
     assert sum(model_err) / len(model_err) < sum(median_err) / len(median_err)
+
+
+def test_model_families_beat_label_spread(spark, mid_tables, scratch):
+    board = modeling.fit_model_families_job(spark, mid_tables, models_dir=scratch + "/families").collect()
+    assert {r.family for r in board} == {"linear", "boosted", "random_forest", "extra_trees"}
+    assert sum(r.family == "boosted" for r in board) == 3
+    std = load(spark, mid_tables, "training_disks").agg(F.stddev("hard_live_cost")).first()[0]
+    assert min(r.val_rmse for r in board) < std
+    assert [r.rank for r in sorted(board, key=lambda r: r.rank)] == list(range(1, len(board) + 1))
