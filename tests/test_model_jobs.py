@@ -84,3 +84,19 @@ def test_model_families_beat_label_spread(spark, mid_tables, scratch):
     std = load(spark, mid_tables, "training_disks").agg(F.stddev("hard_live_cost")).first()[0]
     assert min(r.val_rmse for r in board) < std
     assert [r.rank for r in sorted(board, key=lambda r: r.rank)] == list(range(1, len(board) + 1))
+
+
+def test_experiment_fills_the_template(spark, mid_tables, scratch):
+    from driveline.plans.ensembles import run_experiment_job
+
+    sub = run_experiment_job(spark, mid_tables, out_dir=scratch + "/exp")
+    template = load(spark, mid_tables, "submission_rows")
+    holdout_ids = {r.row_id for r in load(spark, mid_tables, "holdout_disks").select("row_id").collect()}
+    rows = sub.collect()
+    assert sorted(r.row_id for r in rows) == sorted(r.row_id for r in template.collect())
+    for r in rows:
+        assert (r.hard_live_cost is None) == (r.row_id not in holdout_ids)
+    board = spark.read.parquet(scratch + "/exp/leaderboard").collect()
+    assert {r.level for r in board} == {1, 2, 3}
+    std = load(spark, mid_tables, "training_disks").agg(F.stddev("hard_live_cost")).first()[0]
+    assert min(r.oof_rmse for r in board) < std
