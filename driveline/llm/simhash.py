@@ -16,7 +16,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driveline.llm.components import connected_components
@@ -50,7 +50,7 @@ def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > total).tobytes(), "big")
 
 
-def fingerprints(texts: F.Column, shingle: int = SHINGLE_WORDS) -> F.Column:
+def fingerprints(texts: Column, shingle: int = SHINGLE_WORDS) -> Column:
     """The fingerprint column of ``texts``, as a signed long."""
 
     @F.pandas_udf("long")
@@ -141,6 +141,26 @@ def near_codes(codes: DataFrame, radius: int = RADIUS) -> DataFrame:
     return sorted_shards.mapInPandas(run, "a long, b long")
 
 
+def row_keys() -> list[Column]:
+    """Two hashes that name a document by its doc_id and text, also where ids are null or repeat."""
+    return [F.xxhash64(F.lit(n), "doc_id", "text").alias(f"key{n}") for n in (1, 2)]
+
+
+def grouped(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, code) of each document, and (code, first) of each distinct fingerprint.
+
+    ``first`` is the document of the fingerprint's group with the smallest
+    doc_id, nulls last, as a struct with its keys.
+    """
+    prints = written(docs.select("doc_id", *row_keys(), fingerprints(docs["text"], shingle).alias("code")), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key1", "key2")).alias("first")
+    codes = written(prints.groupBy("code").agg(first), "distinct_fingerprints")
+    groups = connected_components(near_codes(codes, radius))
+    headed = codes.join(groups.withColumnRenamed("node", "code"), "code", "left").withColumn("component", F.coalesce("component", "code"))
+    firsts = headed.groupBy("component").agg(F.min("first").alias("first"))
+    return prints.select("doc_id", "code"), written(headed.drop("first").join(firsts, "component").select("code", "first"), "fingerprint_groups")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """(doc_id, fingerprint, component_id) per document; ``component_id`` is the smallest doc_id of its group.
 
@@ -149,19 +169,15 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int =
     fingerprint, so only distinct fingerprints are compared. A group without any
     doc_id has a null component_id; an empty table gives an empty one.
     """
-    prints = written(docs.select("doc_id", fingerprints(docs["text"], shingle).alias("code")), "fingerprints")
-    codes = written(prints.groupBy("code").agg(F.min("doc_id").alias("first")), "distinct_fingerprints")
-    groups = connected_components(near_codes(codes, radius))
-    headed = codes.join(groups.withColumnRenamed("node", "code"), "code", "left").withColumn("component", F.coalesce("component", "code"))
-    firsts = headed.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = written(headed.join(firsts, "component").select("code", "component_id"), "fingerprint_groups")
-    return prints.join(named, "code").select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+    prints, groups = grouped(docs, shingle, radius)
+    return prints.join(groups, "code").select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: that with the smallest doc_id."""
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept"))).drop("_kept").dropDuplicates(["doc_id"])
+    kept = grouped(docs)[1].select("first.key1", "first.key2").distinct()
+    keyed = docs.select("*", *row_keys())
+    return keyed.join(kept, ["key1", "key2"]).dropDuplicates(["key1", "key2"]).select(*docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

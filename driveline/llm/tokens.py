@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -213,7 +213,7 @@ def ids_crc32(ids: pd.Series, width: pd.Series) -> pd.Series:
     return pd.Series([zlib.crc32(np.frombuffer(x, dtype=f"<u{w}").astype("<u4").tobytes()) for x, w in zip(ids, width, strict=True)], dtype="int64")
 
 
-def token_counts(texts: F.Column, tokenizer: str):
+def token_counts(texts: Column, tokenizer: str) -> Column:
     """A column with the number of ids of each text."""
 
     @F.pandas_udf("long")
