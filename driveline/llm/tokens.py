@@ -19,7 +19,9 @@ import io
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -34,14 +36,21 @@ from driveline.session import new_run_dir
 from driveline.sources.tables import load
 
 #: Words whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
+#: Marks that may end a word.
+MARKS = ".,;:!?"
 KEYS_PER_INDEX = 200_000
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
 
 
+#: Byte-level vocabularies write bytes as characters: printable ones as themselves, the others from 256 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate(x for x in range(256) if x not in PRINTABLE)}
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins words across a blank or line end.
+    """Encodes texts with a byte-level tokenizer that lower-cases and never joins words across a blank or line end.
 
     Each distinct word is encoded once by the tokenizers library and remembered,
     which is much faster on text than encoding every occurrence.
@@ -54,7 +63,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.known: dict[str, bytes] = {"": b""}
 
     @classmethod
@@ -64,18 +75,41 @@ class WordEncoder:
             cls._open[path] = cls(path)
         return cls._open[path]
 
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words``.
+
+        The tokenizer lower-cases and parts letters from marks, so a word of
+        letters is encoded once for all its spellings with capitals or a mark at its end.
+        """
+        for w in words:
+            letters, mark = (w[:-1], w[-1]) if len(w) > 1 and w[-1] in MARKS else (w, "")
+            small = letters.lower()
+            # a dotted capital I leaves a loose dot, and sigma's lower case depends on its place
+            if not (letters.isalpha() and small.isalpha()) or "\u03a3" in letters:
+                small, mark = w, ""
+            for part in (small, mark):
+                if part not in self.known:
+                    self.known[part] = self.ids(part)
+            self.known[w] = self.known[small] + self.known[mark]
+
+    def ids(self, word: str) -> bytes:
+        """The ids of one word. Letters need no parting, so they go straight to the tokenizer's model."""
+        if word.isalpha() and word.lower() == word:
+            plain = word if word.isascii() else normalize("NFC", word).encode().decode("latin-1").translate(BYTE_SIGNS)
+            found = [x.id for x in self.model.tokenize(plain)]
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return array(self.code, found).tobytes()
+
     def encode(self, text: str | None) -> bytes:
         """The ids of the whole text as raw bytes of ``dtype``, without special tokens."""
         words = (text or "").replace("\n", " ").split(" ")
         new = [w for w in set(words) if w not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known = {"": b""}
+            new = list(set(words) - {""})
         if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known = {"": b""}
-                new = list(set(words) - {""})
-            for i in range(0, len(new), 10_000):
-                part = new[i : i + 10_000]
-                for w, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                    self.known[w] = np.array(found.ids, dtype=self.dtype).tobytes()
+            self.learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
 
@@ -184,9 +218,9 @@ def find(keys: DataFrame, index: DataFrame, folder: str) -> DataFrame:
     return pairs.applyInPandas(run, f"doc_id {kind}, copy long, shard string, offset long, n_tokens long")
 
 
-def read_ids(places: DataFrame, folder: str, width: int) -> DataFrame:
-    """``places`` with ``ids``, the raw bytes read from the shards; ``width`` is the bytes of an id."""
-    near = places.repartition("shard").sortWithinPartitions("shard", "offset")
+def read_ids(places: DataFrame, folder: str, width: int, shards: int) -> DataFrame:
+    """``places`` with ``ids``, the raw bytes read by as many tasks as there are shards; ``width`` is the bytes of an id."""
+    near = places.repartition(max(1, shards), "shard").sortWithinPartitions("shard", "offset")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in places.schema), "ids binary"])
     shard, offset, count = (places.columns.index(c) for c in ("shard", "offset", "n_tokens"))
 
@@ -239,10 +273,10 @@ def token_shards(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataF
     rows = write_ids(docs, folder, tokenizer, end_id)
     index = write_index(rows, folder)
     # a row for each shard: bounded by the tasks of the write
-    shards = rows.groupBy("shard", "part").agg(F.sum("n_tokens").alias("n"))
+    shards = written(rows.groupBy("shard", "part").agg(F.sum("n_tokens").alias("n")), "token_shards")
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     bases = shards.select("shard", F.coalesce(before, F.lit(0)).alias("base"))
-    read = read_ids(find(rows, index, folder), folder, width)
+    read = read_ids(find(rows, index, folder), folder, width, shards.count())
     checked = read.select("doc_id", "shard", "offset", "n_tokens", ids_crc32("ids", F.lit(width)).alias("ids_crc32"))
     return checked.join(bases, "shard").select("doc_id", (F.col("base") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32", "shard", "offset")
 

@@ -184,3 +184,11 @@ def test_packing_covers_every_token_within_its_budget(spark, monkeypatch):
 @pytest.mark.parametrize("job", [quality.compression_bands, simhash.near_duplicates, simhash.keep_one, lambda d: tokens.token_shards(d, tokens.tokenizer_file()), lambda d: packing.pack_documents(d, tokens.tokenizer_file())])
 def test_empty_tables(spark, job):
     assert job(odd_docs(spark).limit(0)).count() == 0
+
+
+@given(st.lists(st.text(st.sampled_from("aBcdÉé́ΣİÅ.,!?;:'s <|>1\n\t 中"), max_size=12), max_size=4))
+@settings(max_examples=400, deadline=None)
+def test_encoder_equals_the_tokenizer(texts):
+    encoder = tokens.WordEncoder.of(tokens.tokenizer_file())
+    for text in [*texts, " ".join(texts)]:
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
