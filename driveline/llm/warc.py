@@ -128,6 +128,7 @@ def normalise(archives: DataFrame, folder: str, revisits: DataFrame) -> DataFram
     offset, length and record id.
     """
     changes = revisits.groupBy("archive").agg(F.map_from_entries(F.collect_list(F.struct("place", "original"))).alias("originals"))
+    tasks = max(1, archives.count())  # an archive each, though their rows are tiny
     work = archives.join(changes, "archive", "left").select("archive", F.to_json("originals").alias("originals"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,7 +152,7 @@ def normalise(archives: DataFrame, folder: str, revisits: DataFrame) -> DataFram
                     out.write("\n".join(index).encode())
                 yield pd.DataFrame({"archive": [archive], "normalised": [name], "records": [len(index)]})
 
-    return written(work.repartition("archive").mapInPandas(run, "archive string, normalised string, records long"), "warc_normalised")
+    return written(work.repartition(tasks).mapInPandas(run, "archive string, normalised string, records long"), "warc_normalised")
 
 
 def read_records(files: DataFrame, folder: str, id_type: str = "long") -> DataFrame:
@@ -182,7 +183,7 @@ def read_records(files: DataFrame, folder: str, id_type: str = "long") -> DataFr
                         rows.append((ids[0], headers["WARC-Target-URI"], size, digest, headers["WARC-Type"], ids[1]))
                 yield pd.DataFrame(rows, columns=["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    read = files.select("normalised").repartition("normalised").mapInPandas(run, "page_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string")
+    read = files.select("normalised").repartition(max(1, files.count())).mapInPandas(run, "page_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string")
     return read.withColumns({c: F.col(c).cast(id_type) for c in ("page_id", "refers_to")}).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
