@@ -21,7 +21,7 @@ MAX_REPEATS = 3
 SLOTS = 131_072
 MAX_BLOCK_WORDS = 65_536
 #: Rows that one window task sums.
-PART_ROWS = 50_000
+PART_ROWS = 4_000
 #: Cells of [0, 1) in which points meet the sources' shares.
 CELLS = 1_024
 GOLDEN = 0.6180339887498949
