@@ -19,7 +19,7 @@ from driveline.sources.tables import load
 CONTEXT = 4_096
 BUCKETS = 16
 BATCH_TOKENS = 65_536
-PART_ROWS = 50_000
+PART_ROWS = 4_000
 
 
 def bucket_bounds(histogram: dict[int, int], buckets: int) -> list[int]:
