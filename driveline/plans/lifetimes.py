@@ -87,7 +87,7 @@ SELECT model, avg(diff) AS percentile FROM r WHERE rn <= floor(n * CAST(0.9 AS D
 
 def failure_episodes_job(spark: SparkSession, tables_dir: str, compacted_path: str | None = None) -> DataFrame:
     """Healthy-to-failed episodes per disk from the snapshot rows (or a compacted snapshot table)."""
-    return ep.failure_episodes(snapshot_rows(spark, tables_dir, compacted_path=compacted_path))
+    return ep.failure_episodes(snapshot_rows(spark, tables_dir, compacted_path=compacted_path, smart=[]))
 
 
 def record_failure_episodes_job(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:

@@ -74,23 +74,33 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def snapshot_rows(
-    spark: SparkSession, tables_dir: str, root: str = SNAPSHOT_ROOT, compacted_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    root: str = SNAPSHOT_ROOT,
+    compacted_path: str | None = None,
+    smart: list[str] | None = None,
 ) -> DataFrame:
     """Snapshot rows (with lineage and header flags) used by the other jobs.
 
     With ``compacted_path`` they come from a compacted snapshot table instead,
-    which skips the one-row-per-disk-day shuffle.
+    which skips the one-row-per-disk-day shuffle. ``smart`` names the SMART
+    columns that the caller needs (default: all); an empty list keeps them out
+    of the scan and the shuffle.
     """
-    return snapshot_rows_and_columns(spark, tables_dir, root, compacted_path)[0]
+    return snapshot_rows_and_columns(spark, tables_dir, root, compacted_path, smart)[0]
 
 
 def snapshot_rows_and_columns(
-    spark: SparkSession, tables_dir: str, root: str = SNAPSHOT_ROOT, compacted_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    root: str = SNAPSHOT_ROOT,
+    compacted_path: str | None = None,
+    smart: list[str] | None = None,
 ) -> tuple[DataFrame, list[str]]:
     if compacted_path is not None:
         return compacted_snapshot_rows(spark, compacted_path)
     drive_days, day_files = _inputs(spark, tables_dir)
-    return snap.snapshot_rows_internal(drive_days, day_files, root=root)
+    return snap.snapshot_rows_internal(drive_days, day_files, root=root, smart=smart)
 
 
 def read_snapshot_tree_job(spark: SparkSession, tables_dir: str, root: str = SNAPSHOT_ROOT) -> DataFrame:
@@ -121,7 +131,7 @@ def snapshot_file_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_snapshots_job(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The first snapshot rows in key order."""
-    return snap.preview_snapshots(read_snapshot_tree_job(spark, tables_dir), n)
+    return snap.preview_snapshots(snapshot_rows(spark, tables_dir, smart=[]), n)
 
 
 def table_shape_job(spark: SparkSession, tables_dir: str, tables: list[str] | None = None) -> DataFrame:
@@ -211,7 +221,7 @@ def compact(
     if since is not None:
         rows = rows.where(F.col(DATE) >= F.lit(since).cast("date"))
     lineage = [snap.FILE_PATH, snap.LOADED_AT, snap.PRESENT]
-    out = rows.select(*snap.public_columns(smart), *lineage).repartitionByRange(DATE, KEY)
+    out = snap.name_flags(rows.select(*snap.public_columns(smart), *lineage), smart).repartitionByRange(DATE, KEY)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -223,8 +233,7 @@ def compact(
 
 def read_compacted(spark: SparkSession, table_path: str, smart: list[str] | None = None) -> DataFrame:
     """The compacted snapshot table with its public columns."""
-    table = spark.read.parquet(table_path)
-    smart = smart or [c for c in table.columns if c.startswith("smart_")]
+    table, smart = snap.read_named_rows(spark, table_path, smart)
     return table.select(
         F.col(DATE).cast("date").alias(DATE), KEY, MODEL, F.col(CAPACITY).cast("bigint").alias(CAPACITY),
         F.col(FAILURE).cast("int").alias(FAILURE), *smart,
@@ -237,8 +246,7 @@ def compacted_snapshot_rows(spark: SparkSession, table_path: str) -> tuple[DataF
     The table already holds one row per disk and day with its lineage and
     header flags; filters on ``date`` prune its date folders.
     """
-    table = spark.read.parquet(table_path)
-    smart = smart_order(table.columns)
+    table, smart = snap.read_named_rows(spark, table_path)
     rows = table.select(
         F.col(DATE).cast("date").alias(DATE), KEY, MODEL, F.col(CAPACITY).cast("bigint").alias(CAPACITY),
         F.col(FAILURE).cast("int").alias(FAILURE), *smart, snap.FILE_PATH, snap.LOADED_AT, snap.PRESENT,

@@ -27,9 +27,6 @@ from pyspark.sql import functions as F
 from driveline.operators.joins import bounded_broadcast
 from driveline.schema import BASE_COLUMNS, smart_order
 
-# Widest header a day file may have (base columns plus 255 normalized and 255 raw SMART columns).
-MAX_FIELDS = 520
-
 
 def column_type(name: str) -> str:
     if name == "date":
@@ -104,7 +101,7 @@ def read_day_files(
         smart = smart_order(names)
     wanted = [*BASE_COLUMNS, *smart]
     widest = headers.agg(F.max(F.size("header"))).first()[0] or 1
-    width = min(max(int(widest), 1), MAX_FIELDS)
+    width = max(int(widest), 1)
     fields = F.from_csv(F.col("value"), ", ".join(f"f{i} STRING" for i in range(width)))
     parsed = lines.join(bounded_broadcast(headers), "file_path").where(F.col("_line") != F.col("_header_line"))
     parsed = parsed.select("file_path", "loaded_at", "header", fields.alias("_f"))

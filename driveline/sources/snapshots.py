@@ -15,13 +15,12 @@ needs it: a null in a present column overwrites, an absent column does not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driveline.functions import date_from_file_name, failure_flag
 from driveline.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
-from driveline.sources.tables import spread_narrow
-from driveline.schema import CAPACITY, DATE, FAILURE, KEY, MODEL, REQUIRED_COLUMNS, smart_order
+from driveline.schema import CAPACITY, DATE, FAILURE, KEY, MODEL, REQUIRED_COLUMNS, is_smart, smart_order
 
 PRESENT = "_smart_present"
 LOADED_AT = "loaded_at"
@@ -55,7 +54,7 @@ def file_catalog(day_files: DataFrame, smart: list[str]) -> DataFrame:
     for h in has[1:]:
         has_required = has_required & h
     is_csv = F.coalesce(F.col("file_name").endswith(".csv"), F.lit(False))
-    present = F.array(*[F.coalesce(F.array_contains(header, c), F.lit(False)) for c in smart])
+    present = F.array(*[F.coalesce(F.array_contains(header, c), F.lit(False)) for c in smart]).cast("array<boolean>")
     return day_files.select(
         FILE_PATH,
         "file_name",
@@ -124,7 +123,7 @@ def raw_snapshot_rows(
         files = bounded_broadcast(files)
     elif accepted_count <= BROADCAST_MAX_ROWS:
         files = F.broadcast(files)
-    rows = spread_narrow(drive_days).join(files, FILE_PATH)
+    rows = drive_days.join(files, FILE_PATH)
     values = [F.when(F.col(PRESENT)[i], F.col(c)).alias(c) for i, c in enumerate(smart)]
     return rows.select(
         F.col(DATE),
@@ -213,7 +212,7 @@ def read_failure_log(drive_days: DataFrame, day_files: DataFrame, root: str = "f
 def snapshot_file_audit(day_files: DataFrame, drive_days: DataFrame) -> DataFrame:
     """Classify every listed file and count the rows parsed from it."""
     header = F.col("header")
-    smart_n = F.coalesce(F.size(F.filter(header, lambda x: x.startswith("smart_"))), F.lit(0))
+    smart_n = F.when(header.isNull(), 0).otherwise(F.size(F.filter(header, lambda x: x.startswith("smart_"))))
     cat = file_catalog(day_files, []).join(
         day_files.select(FILE_PATH, smart_n.cast("int").alias("smart_columns")), FILE_PATH
     )
@@ -243,6 +242,27 @@ def align_smart_schema(df: DataFrame, smart: list[str]) -> DataFrame:
     return df.select("*", *extra)
 
 
+def name_flags(rows: DataFrame, smart: list[str]) -> DataFrame:
+    """Snapshot rows for storage: the header flags as the names of the columns that the file had.
+
+    Names keep their meaning when later files bring new columns; positions don't.
+    """
+    named = F.filter(F.array(*[F.when(F.col(PRESENT)[i], F.lit(c)) for i, c in enumerate(smart)]), lambda c: c.isNotNull())
+    return rows.withColumn(PRESENT, named.cast("array<string>"))
+
+
+def read_named_rows(spark: SparkSession, path: str, smart: list[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """Rows stored with :func:`name_flags`, and their SMART columns: those of ``smart``, else all in the table.
+
+    Columns that older files of the table lack are null and flagged as absent there.
+    """
+    table = spark.read.option("mergeSchema", "true").parquet(path)
+    smart = smart or smart_order(table.columns)
+    flags = F.array(*[F.coalesce(F.array_contains(PRESENT, c), F.lit(False)) for c in smart]).cast("array<boolean>")
+    others = [c for c in table.columns if not is_smart(c) and c != PRESENT]
+    return align_smart_schema(table, smart).select(*others, *smart, flags.alias(PRESENT)), smart
+
+
 def union_snapshots(frames: list[DataFrame]) -> DataFrame:
     """Union by column name; a column missing from one input is null on its rows."""
     out = frames[0]

@@ -22,16 +22,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One delivered table; Catalyst prunes its columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread_narrow(df: DataFrame) -> DataFrame:
-    """Spread an input read in fewer splits than the cluster has cores.
-
-    A table stored as one large row group scans in a single task, which would
-    then also run every map-side step before the first shuffle. Inputs with
-    enough splits (every large table) are returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from driveline.schema import DATE, KEY
 from driveline.sources import stores
-from driveline.sources.snapshots import FILE_PATH, LOADED_AT, latest_per_disk_day
+from driveline.sources.snapshots import FILE_PATH, LOADED_AT, latest_per_disk_day, name_flags, read_named_rows
 
 BATCH = "batch"
 
 
-def write_batch(rows: DataFrame, history: str, batch_id: int) -> None:
+def write_batch(rows: DataFrame, history: str, batch_id: int, smart: list[str]) -> None:
     """Store one batch's deduplicated rows (replacing a half-written attempt of the same batch)."""
-    rows.drop("file_date").write.mode("overwrite").partitionBy(DATE).parquet(f"{history}/{BATCH}={batch_id}")
+    name_flags(rows.drop("file_date"), smart).write.mode("overwrite").partitionBy(DATE).parquet(f"{history}/{BATCH}={batch_id}")
 
 
 def read_before(spark: SparkSession, history: str, batch_id: int, days: list | None = None) -> DataFrame | None:
@@ -57,7 +57,7 @@ def current_rows(
 
     ``days`` keeps only those days; ``after`` only days after it (both prune date folders).
     """
-    df = spark.read.parquet(history).where(F.col(BATCH) <= through_batch)
+    df = read_named_rows(spark, history, smart)[0].where(F.col(BATCH) <= through_batch)
     if days is not None:
         df = df.where(F.col(DATE).isin(days))
     if after is not None:

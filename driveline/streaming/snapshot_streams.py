@@ -67,7 +67,7 @@ class SnapshotBatches:
         return [r[0] for r in rows.select(DATE).distinct().collect()]
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
-        hs.write_batch(rows, self.history, batch_id)
+        hs.write_batch(rows, self.history, batch_id, self.smart)
         self._has_history = True
 
     def earlier_rows(self, batch_id: int, days: list) -> DataFrame | None:
@@ -126,6 +126,7 @@ def compact_stream(
             merged = hs.current_rows(spark, b.history, batch_id, smart, days).select(
                 *snap.public_columns(smart), *lineage
             )
+            merged = snap.name_flags(merged, smart)
             (
                 merged.repartitionByRange(DATE, KEY).write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic").partitionBy(DATE).parquet(table_path)

@@ -50,3 +50,11 @@ def test_snapshot_rows_from_raw_files(spark, scratch):
     assert set(snap) == {("A", dt.date(2023, 1, 1)), ("B", dt.date(2023, 1, 1)), ("A", dt.date(2023, 1, 2)),
                          ("B", dt.date(2023, 1, 2)), ("A", dt.date(2023, 1, 3))}
     assert snap[("A", dt.date(2023, 1, 3))].failure == 1
+
+
+def test_reads_headers_of_any_width(spark, scratch):
+    # a made-up file with 600 columns, the one of interest last
+    names = ["serial_number", "date", "failure", *[f"x{i}" for i in range(596)], "smart_9_raw"]
+    _write(scratch, "fleet/2023-01-01.csv", ",".join(names) + "\nA,2023-01-01,0," + "," * 596 + "7\n")
+    rows, _ = read_day_files(spark, scratch + "/fleet", relative_to=scratch)
+    assert [r.smart_9_raw for r in rows.collect()] == [7]

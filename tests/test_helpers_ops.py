@@ -1,21 +1,10 @@
 import os
 
-from driveline.operators import lifetime as lt
 from driveline.plans.training import load_disk_state
 from driveline.sources.csv_days import read_csv_table, write_csv_table
 from driveline.sources.snapshots import align_smart_schema, union_snapshots
 
 
-def test_set_and_join_helpers(spark):
-    rows = spark.createDataFrame([("A", 0), ("B", 1), ("C", 0)], "serial_number STRING, failure INT")
-    state = spark.createDataFrame([("A",), ("D",)], "serial_number STRING")
-    assert [r.serial_number for r in lt.known_disks(rows, state).collect()] == ["A"]
-    assert sorted(r.serial_number for r in lt.new_disks(rows, state).collect()) == ["B", "C"]
-    assert [r.serial_number for r in lt.common_serials(rows, state).collect()] == ["A"]
-    assert sorted(r.serial_number for r in lt.missing_serials(rows, state).collect()) == ["B", "C"]
-    assert sorted(r.serial_number for r in lt.healthy_rows(rows).collect()) == ["A", "C"]
-
-
 def test_align_and_union(spark):
     a = spark.createDataFrame([("A", 1)], "serial_number STRING, smart_9_raw BIGINT")
     b = spark.createDataFrame([("B", 2.0)], "serial_number STRING, smart_9_normalized DOUBLE")
