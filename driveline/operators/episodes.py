@@ -14,31 +14,85 @@ from pyspark.sql import functions as F
 
 from driveline.functions import failure_flag, lifetime_days, parse_log_time
 from driveline.operators.ranking import global_row_numbers
-from driveline.schema import DATE, FAILURE, KEY, MODEL
+from driveline.schema import CAPACITY, DATE, FAILURE, KEY, MODEL
 
 EPISODE_COLUMNS = [KEY, MODEL, "start_date", "failure_date"]
 LOG_DATE_TEXT = "yyyy-MM-dd 00:00:00"
 
 
-def failure_episodes(snapshots: DataFrame) -> DataFrame:
-    """Episodes (serial_number, model of the failure row, start_date, failure_date).
+def service_spells(snapshots: DataFrame) -> DataFrame:
+    """Spells in service: (serial_number, model, capacity_bytes, start_date, end_date, failed).
 
-    Needs one row per disk and day. The window and the grouping share one
-    shuffle on serial_number, and each window partition holds one disk's days.
+    A spell starts on the disk's first healthy day and ends with its next
+    failure, or without one on the disk's latest day. Model and capacity are
+    those of its last row. Needs one row per disk and day. The window and the
+    grouping share one shuffle on serial_number, and each window partition
+    holds one disk's days.
     """
     failed = failure_flag(FAILURE)
     before = Window.partitionBy(KEY).orderBy(DATE).rowsBetween(Window.unboundedPreceding, -1)
-    rows = snapshots.select(KEY, DATE, MODEL, failed.alias("_failed"))
-    rows = rows.withColumn("_episode", F.count(F.when(F.col("_failed"), 1)).over(before))
-    grouped = rows.groupBy(KEY, "_episode").agg(
-        F.max(F.when(F.col("_failed"), F.struct(F.col(DATE), F.col(MODEL)))).alias("_close"),
-        F.min(F.when(~F.col("_failed"), F.col(DATE))).alias("start_date"),
-    )
-    return grouped.where(F.col("_close").isNotNull() & F.col("start_date").isNotNull()).select(
+    rows = snapshots.select(KEY, DATE, MODEL, CAPACITY, failed.alias("_failed"))
+    rows = rows.withColumn("_spell", F.count(F.when(F.col("_failed"), 1)).over(before))
+    last = F.max(F.struct(DATE, "_failed", MODEL, CAPACITY)).alias("_last")
+    grouped = rows.groupBy(KEY, "_spell").agg(last, F.min(F.when(~F.col("_failed"), F.col(DATE))).alias("start_date"))
+    return grouped.where(F.col("start_date").isNotNull()).select(
         KEY,
-        F.col("_close." + MODEL).alias(MODEL),
+        F.col("_last." + MODEL).alias(MODEL),
+        F.col("_last." + CAPACITY).alias(CAPACITY),
         "start_date",
-        F.col("_close." + DATE).alias("failure_date"),
+        F.col("_last." + DATE).alias("end_date"),
+        F.col("_last._failed").alias("failed"),
+    )
+
+
+def failure_episodes(snapshots: DataFrame) -> DataFrame:
+    """Episodes (serial_number, model of the failure row, start_date, failure_date): the spells that end in failure."""
+    ended = service_spells(snapshots).where("failed")
+    return ended.select(KEY, MODEL, "start_date", F.col("end_date").alias("failure_date"))
+
+
+def survival_curve(spells: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate per model: the share of spells still healthy after ``days`` days.
+
+    Spells that are still open count as at risk up to their latest day. The
+    windows run over one row per model and spell length, however many disks
+    there are. Each model has a row for day 0 and for each length with failures.
+    """
+    length = F.datediff("end_date", "start_date").alias("days")
+    counts = spells.groupBy(MODEL, length).agg(
+        F.count(F.lit(1)).alias("ended"), F.count(F.when(F.col("failed"), 1)).alias("failures")
+    )
+    day_0 = counts.select(MODEL, F.lit(0).alias("days"), *[F.lit(0).cast("bigint").alias(c) for c in ("ended", "failures")])
+    counts = counts.unionByName(day_0.distinct()).groupBy(MODEL, "days").agg(
+        F.sum("ended").alias("ended"), F.sum("failures").alias("failures")
+    )
+    by_days = Window.partitionBy(MODEL).orderBy("days")
+    at_risk = F.sum("ended").over(by_days.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    kept = F.product(1 - F.col("failures") / F.col("at_risk")).over(by_days.rowsBetween(Window.unboundedPreceding, 0))
+    curve = counts.withColumn("at_risk", at_risk).withColumn("survival", kept)
+    return curve.where("days = 0 OR failures > 0").select(MODEL, "days", "at_risk", "failures", "survival")
+
+
+def failure_rates(snapshots: DataFrame, days_ahead: int = 90) -> DataFrame:
+    """Per capacity and model: days in service, failures, yearly failure rate and the failures to expect.
+
+    ``expected_failures`` are those of ``days_ahead`` days among the disks that
+    were in service on the fleet's last day, at the group's observed rate.
+    """
+    group = [CAPACITY, MODEL]
+    last_day = snapshots.select(F.max(DATE)).scalar()
+    in_service = (F.col(DATE) == last_day) & ~failure_flag(FAILURE)
+    known = F.col(MODEL).isNotNull() & F.col(CAPACITY).isNotNull()
+    counts = snapshots.where(known).groupBy(*group).agg(
+        F.count(F.lit(1)).alias("disk_days"), F.count(F.when(in_service, 1)).alias("disks_in_service")
+    )
+    failed = service_spells(snapshots).where("failed").groupBy(*group).agg(F.count(F.lit(1)).alias("failures"))
+    failures = F.coalesce("failures", F.lit(0)).cast("bigint")
+    return counts.join(failed, group, "left").select(
+        *group, "disk_days", failures.alias("failures"),
+        (365 * failures / F.col("disk_days")).alias("annual_failure_rate"),
+        "disks_in_service",
+        (F.col("disks_in_service") * days_ahead * failures / F.col("disk_days")).alias("expected_failures"),
     )
 
 

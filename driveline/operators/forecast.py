@@ -47,6 +47,21 @@ def fleet_forecast(predictions: DataFrame, by_terabytes: bool = False) -> DataFr
     )
 
 
+def forecast_by_family(predictions: DataFrame) -> DataFrame:
+    """Row counts per vendor family and horizon within a year, ordered by horizon and family.
+
+    The family is the run of letters that a model name starts with, in upper
+    case. The same rows count as in :func:`fleet_forecast`.
+    """
+    family = F.upper(F.regexp_extract(MODEL, "^ *([A-Za-z]+)", 1)).alias("model_family")
+    order = horizon_order(months_from_days(PREDICTION)).alias("_order")
+    rows = predictions.where(F.col(MODEL).isNotNull() & F.col(CAPACITY).isNotNull()).select(family, order)
+    counts = rows.where(F.col("_order") < BEYOND_YEAR).groupBy("model_family", "_order").count()
+    return counts.orderBy("_order", "model_family").select(
+        "model_family", horizon_label("_order").alias("time_interval"), F.col("count").alias("disk_count")
+    )
+
+
 def negative_prediction_count(predictions: DataFrame) -> DataFrame:
     """Rows predicted below zero (NaN and null are not), and all rows."""
     p = F.col(PREDICTION)

@@ -35,6 +35,14 @@ SELECT capacity_tb, model, {_LABEL} AS time_interval, count(*) AS disk_count
 FROM o WHERE k < 5 AND model IS NOT NULL AND capacity_bytes IS NOT NULL
 GROUP BY capacity_tb, model, k ORDER BY k, capacity_tb, model"""
 
+# DuckDB statement of the forecast by vendor family.
+FLEET_FORECAST_BY_MODEL_FAMILY_SQL = f"""WITH b AS (SELECT *, predicted_days_to_failure / 30.0 AS m,
+                   upper(regexp_extract(model, '^ *([A-Za-z]+)', 1)) AS model_family FROM disk_predictions),
+o AS (SELECT *, {_BUCKET} AS k FROM b)
+SELECT model_family, {_LABEL} AS time_interval, count(*) AS disk_count
+FROM o WHERE k < 5 AND model IS NOT NULL AND capacity_bytes IS NOT NULL
+GROUP BY model_family, k ORDER BY k, model_family"""
+
 # DuckDB statement of the negative-prediction check.
 NEGATIVE_PREDICTION_COUNT_SQL = """SELECT count(*) FILTER (WHERE predicted_days_to_failure < 0
                                             AND NOT isnan(predicted_days_to_failure)) AS negative_count,
@@ -66,6 +74,11 @@ def fleet_forecast_by_terabytes_job(spark: SparkSession, tables_dir: str) -> Dat
     return fc.fleet_forecast(load(spark, tables_dir, "disk_predictions"), by_terabytes=True)
 
 
+def fleet_forecast_by_model_family_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disk counts per vendor family and horizon within a year, for spares ordered per vendor."""
+    return fc.forecast_by_family(load(spark, tables_dir, "disk_predictions"))
+
+
 def negative_prediction_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored predictions below zero, and all stored predictions."""
     return fc.negative_prediction_count(load(spark, tables_dir, "disk_predictions"))

@@ -85,6 +85,41 @@ r AS (SELECT model, CAST(date_diff('day', start_date, failure_date) AS DOUBLE) A
 SELECT model, avg(diff) AS percentile FROM r WHERE rn <= floor(n * CAST(0.9 AS DOUBLE)) GROUP BY model"""
 
 
+# DuckDB statement of the spells in service: the episodes, and each disk's days since its last failure.
+_SPELLS_CTE = f"""{snapshot_rows_cte()}, {EPISODES_CTE},
+spells AS (
+  SELECT e.serial_number, e.model, s.capacity_bytes, e.start_date, e.failure_date AS end_date, true AS failed
+  FROM episodes e JOIN snap s ON s.serial_number = e.serial_number AND s.date = e.failure_date
+  UNION ALL
+  SELECT s.serial_number, arg_max_null(s.model, s.date), arg_max_null(s.capacity_bytes, s.date),
+         min(s.date), max(s.date), false
+  FROM snap s LEFT JOIN (SELECT serial_number, max(failure_date) AS d FROM fails GROUP BY 1) f
+    ON f.serial_number = s.serial_number
+  WHERE f.d IS NULL OR s.date > f.d GROUP BY s.serial_number
+)"""
+
+# DuckDB statement of the survival curve.
+LIFETIME_SURVIVAL_CURVE_SQL = f"""WITH {_SPELLS_CTE},
+s AS (SELECT model, date_diff('day', start_date, end_date) AS n, failed FROM spells),
+points AS (SELECT DISTINCT model, 0 AS days FROM s UNION SELECT model, n FROM s WHERE failed),
+c AS (SELECT p.model, p.days, count(*) FILTER (WHERE n >= days) AS at_risk,
+             count(*) FILTER (WHERE n = days AND failed) AS failures
+      FROM points p JOIN s ON s.model IS NOT DISTINCT FROM p.model GROUP BY p.model, p.days)
+SELECT model, CAST(days AS INTEGER) AS days, at_risk, failures,
+       product(1 - failures / at_risk) OVER (PARTITION BY model ORDER BY days) AS survival FROM c"""
+
+# DuckDB statement of the spares plan (90 days ahead).
+FAILURE_RATE_AND_SPARES_SQL = f"""WITH {_SPELLS_CTE},
+f AS (SELECT capacity_bytes, model, count(*) AS n FROM spells WHERE failed GROUP BY ALL),
+g AS (SELECT capacity_bytes, model, count(*) AS disk_days,
+             count(*) FILTER (WHERE date = (SELECT max(date) FROM snap) AND failure IS DISTINCT FROM 1) AS live
+      FROM snap WHERE model IS NOT NULL AND capacity_bytes IS NOT NULL GROUP BY ALL)
+SELECT capacity_bytes, model, disk_days, coalesce(n, 0) AS failures,
+       365 * coalesce(n, 0) / disk_days AS annual_failure_rate, live AS disks_in_service,
+       live * 90 * coalesce(n, 0) / disk_days AS expected_failures
+FROM g LEFT JOIN f USING (capacity_bytes, model)"""
+
+
 def failure_episodes_job(spark: SparkSession, tables_dir: str, compacted_path: str | None = None) -> DataFrame:
     """Healthy-to-failed episodes per disk from the snapshot rows (or a compacted snapshot table)."""
     return ep.failure_episodes(snapshot_rows(spark, tables_dir, compacted_path=compacted_path, smart=[]))
@@ -146,3 +181,18 @@ def fleet_lifetime_report_job(
     log_path = log_path or new_run_dir(spark, "episode_log")
     log = append_failure_episodes(spark, failure_episodes_job(spark, tables_dir), log_path)
     return ep.trimmed_lifetime_by_model(ep.episode_lengths(log), p)
+
+
+def lifetime_survival_curve_job(spark: SparkSession, tables_dir: str, compacted_path: str | None = None) -> DataFrame:
+    """Per model, the share of disks still healthy after n days in service, counting those that never failed."""
+    return ep.survival_curve(ep.service_spells(snapshot_rows(spark, tables_dir, compacted_path=compacted_path, smart=[])))
+
+
+def failure_rate_and_spares_job(
+    spark: SparkSession, tables_dir: str, days_ahead: int = 90, out_path: str | None = None
+) -> DataFrame:
+    """The spares plan per capacity and model, from observed failure rates; written and read back."""
+    plan = ep.failure_rates(snapshot_rows(spark, tables_dir, smart=[]), days_ahead)
+    out_path = out_path or new_run_dir(spark, "spares_plan")
+    plan.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)

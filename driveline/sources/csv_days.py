@@ -12,11 +12,13 @@ file's own header decides:
    positional text fields, and each output column takes the field at the
    position its name has in the line's own header.
 3. Values are cast by column name: dates, 0/1 failure flags, capacities and
-   raw SMART counts as integers, normalized SMART values as doubles.
+   raw SMART counts as integers, normalized SMART values as doubles. A value
+   that is none of its column's type is null; ``16.0`` is the integer 16.
 
-The result has the columns of the delivered ``drive_days`` table (with
-``loaded_at`` = the file's modification time) and a ``day_files`` listing,
-so every snapshot job runs on raw files unchanged.
+The result has the columns of the ``drive_days`` table (with ``loaded_at`` =
+the file's modification time), the place of each line, and a ``day_files``
+listing, so every snapshot job runs on raw files unchanged. Files that a table
+keeps as arrays of lines are read the same way.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driveline.operators.joins import bounded_broadcast
-from driveline.schema import BASE_COLUMNS, smart_order
+from driveline.schema import BASE_COLUMNS, DATE, KEY, smart_order
+from driveline.session import checkpoint_dir
+from driveline.sources.snapshots import LINE
 
 
 def column_type(name: str) -> str:
@@ -67,6 +71,42 @@ def _plain(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def typed(text, name: str):
+    """A text field as the type of column ``name``; null when it is empty or not of that type."""
+    kind = column_type(name)
+    text = F.when(text != "", text)
+    if kind == "date":
+        text = F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text)
+    elif kind in ("int", "bigint"):
+        number = text.try_cast("decimal(38,18)")
+        text = F.when(number == F.floor(number), F.floor(number))
+    return text.try_cast(kind).alias(name)
+
+
+def header_names(line):
+    """Column names of a header line."""
+    return F.transform(F.split(line, ","), lambda x: F.trim(F.regexp_replace(x, '"', "")))
+
+
+def parse_lines(lines: DataFrame, headers: DataFrame, smart: list[str] | None = None) -> DataFrame:
+    """Rows like ``drive_days`` from ``lines`` (value, file_path, loaded_at, line) and ``headers`` (file_path, header).
+
+    Lines that repeat their file's header, and rows without a disk or a date, are left out.
+    """
+    facts = headers.select(F.max(F.size("header")).alias("width"), F.array_distinct(F.flatten(F.collect_set("header"))).alias("names")).first()
+    wanted = [*BASE_COLUMNS, *(smart if smart is not None else smart_order(facts["names"] or []))]
+    width = max(int(facts["width"] or 1), 1)
+    csv = {"quote": '"', "escape": '"'}
+    fields = F.array(F.from_csv(F.col("value"), ", ".join(f"f{i} STRING" for i in range(width)), csv))
+    # as a bound variable the parsed line stands once in the expression, also in filters that Spark moves down here
+    values = F.flatten(F.transform(fields, lambda f: F.array(*[f[f"f{i}"] for i in range(width)]))).alias("_v")
+    parsed = lines.join(bounded_broadcast(headers), "file_path").where(header_names(F.col("value")) != F.col("header"))
+    parsed = parsed.select("file_path", "loaded_at", LINE, "header", values)
+    position = {c: F.array_position("header", c).cast("int") for c in wanted}
+    cols = [typed(F.when(at > 0, F.element_at("_v", at)), c) for c, at in position.items()]
+    return parsed.select(*cols, "file_path", "loaded_at", LINE).where(F.col(KEY).isNotNull() & F.col(DATE).isNotNull())
+
+
 def read_day_files(
     spark: SparkSession, root: str, relative_to: str | None = None, smart: list[str] | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -82,39 +122,34 @@ def read_day_files(
         .select(
             F.col("value"),
             _relative(F.col("_metadata.file_path"), base).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
             F.col("_metadata.file_modification_time").alias("loaded_at"),
-            F.monotonically_increasing_id().alias("_line"),
+            F.struct(
+                F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")
+            ).alias(LINE),
         )
     )
-    first = lines.where(F.col("_block") == 0).groupBy("file_path").agg(
-        F.min_by(F.struct("value", "_line"), F.col("_line")).alias("_h")
-    )
-    headers = first.select(
+    first = lines.where(F.col(f"{LINE}.block") == 0).groupBy("file_path").agg(F.min_by("value", LINE).alias("_h"))
+    checkpoint_dir(spark)
+    headers = first.select("file_path", header_names(F.col("_h")).alias("header")).checkpoint(eager=True)
+    listing = list_files(spark, root, relative_to).join(headers, "file_path", "left")
+    return parse_lines(lines, headers, smart), listing
+
+
+def day_files_in_table(files: DataFrame, smart: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The same from a table with one row per file: (file_path, modified_at, lines), the header line first."""
+    is_csv = F.element_at(F.split("file_path", "/"), -1).contains(".csv")
+    listing = files.select(
         "file_path",
-        F.transform(F.split(F.col("_h.value"), ","), lambda x: F.trim(F.regexp_replace(x, '"', ""))).alias("header"),
-        F.col("_h._line").alias("_header_line"),
-    ).checkpoint(eager=True)
-    listing = list_files(spark, root, relative_to).join(headers.select("file_path", "header"), "file_path", "left")
-    if smart is None:
-        names = [r[0] for r in headers.select(F.explode("header")).distinct().collect()]
-        smart = smart_order(names)
-    wanted = [*BASE_COLUMNS, *smart]
-    widest = headers.agg(F.max(F.size("header"))).first()[0] or 1
-    width = max(int(widest), 1)
-    fields = F.from_csv(F.col("value"), ", ".join(f"f{i} STRING" for i in range(width)))
-    parsed = lines.join(bounded_broadcast(headers), "file_path").where(F.col("_line") != F.col("_header_line"))
-    parsed = parsed.select("file_path", "loaded_at", "header", fields.alias("_f"))
-    as_array = F.array(*[F.col(f"_f.f{i}") for i in range(width)])
-    parsed = parsed.select("file_path", "loaded_at", "header", as_array.alias("_v"))
-    cols = []
-    for name in wanted:
-        pos = F.array_position(F.col("header"), name)
-        raw = F.when(pos > 0, F.element_at(F.col("_v"), pos.cast("int")))
-        raw = F.when(raw != "", raw)
-        cols.append(raw.try_cast(column_type(name)).alias(name))
-    rows = parsed.select(*cols, "file_path", "loaded_at")
-    return rows, listing
+        F.regexp_extract("file_path", r"([^/]*)$", 1).alias("file_name"),
+        F.regexp_extract("file_path", r"^(.*)/[^/]*$", 1).alias("folder"),
+        F.length(F.array_join("lines", "\n")).cast("bigint").alias("size_bytes"),
+        "modified_at",
+        F.when(is_csv, header_names(F.get("lines", F.lit(0)))).alias("header"),
+    )
+    lines = files.where(is_csv).select(
+        "file_path", F.col("modified_at").alias("loaded_at"), F.posexplode("lines").alias(LINE, "value")
+    )
+    return parse_lines(lines, listing.where("header IS NOT NULL").select("file_path", "header"), smart), listing
 
 
 def read_csv_table(spark: SparkSession, path: str) -> DataFrame:

@@ -25,6 +25,7 @@ from driveline.schema import CAPACITY, DATE, FAILURE, KEY, MODEL, REQUIRED_COLUM
 PRESENT = "_smart_present"
 LOADED_AT = "loaded_at"
 FILE_PATH = "file_path"
+LINE = "line"
 
 
 def header_smart_columns(day_files: DataFrame, drive_days: DataFrame | None = None) -> list[str]:
@@ -136,18 +137,19 @@ def raw_snapshot_rows(
         F.col(LOADED_AT),
         F.col("file_date"),
         F.col(PRESENT),
+        *[c for c in [LINE] if c in drive_days.columns],
     )
 
 
 def latest_per_disk_day(rows: DataFrame, smart: list[str]) -> DataFrame:
-    """One row per (serial_number, date): greatest loaded_at, then greatest file_path.
+    """One row per (serial_number, date): greatest loaded_at, then greatest file_path, then the later line if known.
 
     A plain aggregate, so repeated rows collapse in the map-side partial
     aggregation before the shuffle; a heavily repeated key never lands whole in
     one task. Remaining ties fall to the row values, which keeps the result
     independent of row order and file splits.
     """
-    payload = [MODEL, CAPACITY, FAILURE, *smart, PRESENT]
+    payload = [*[c for c in [LINE] if c in rows.columns], MODEL, CAPACITY, FAILURE, *smart, PRESENT]
     best = F.max(F.struct(F.col(LOADED_AT), F.col(FILE_PATH), *[F.col(c) for c in payload])).alias("_best")
     return rows.groupBy(KEY, DATE).agg(best).select(
         DATE, KEY, *[F.col("_best." + c).alias(c) for c in [MODEL, CAPACITY, FAILURE, *smart]],

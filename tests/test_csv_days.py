@@ -1,8 +1,10 @@
 import datetime as dt
 import os
 
-from driveline.sources.csv_days import read_day_files
+from driveline.plans.training import csv_folder_to_training_table, training_table_from_day_files
+from driveline.sources.csv_days import day_files_in_table, read_day_files
 from driveline.sources.snapshots import read_snapshot_tree
+from tests.helpers import bag_of
 
 
 def _write(root, rel, text):
@@ -58,3 +60,45 @@ def test_reads_headers_of_any_width(spark, scratch):
     _write(scratch, "fleet/2023-01-01.csv", ",".join(names) + "\nA,2023-01-01,0," + "," * 596 + "7\n")
     rows, _ = read_day_files(spark, scratch + "/fleet", relative_to=scratch)
     assert [r.smart_9_raw for r in rows.collect()] == [7]
+
+
+def _files(spark, rows):
+    schema = "file_path STRING, modified_at TIMESTAMP, lines ARRAY<STRING>"
+    return spark.createDataFrame([(p, dt.datetime(2023, 2, day), lines) for p, day, lines in rows], schema)
+
+
+# made-up day files: a quoted model, whole numbers with a point, bad values, a disk listed twice, a corrected copy
+DAY_1 = ["date,serial_number,model,capacity_bytes,failure,smart_9_raw",
+         '2023-01-01,A,"M ""x"", 2",4000.0,0,16.0', "2023-01-01,B,M ,n/a,0,1.5", "2023-01-01,,M,1,0,1", "2023-1-1,C,M,1,0,1"]
+DAY_2 = ["serial_number,date,failure,smart_9_raw,model", '"A",2023-01-02,0,17,M', '"A",2023-01-02,0,18,M', "B,2023-01-02,1,,M"]
+DAY_3 = ["date,serial_number,failure,smart_5_raw", "2023-01-03,A,0,7", "2023-01-03,D,0,1"]
+FIRST = [("d/2023-01-01.csv", 1, DAY_1), ("d/2023-01-02.csv", 2, DAY_2), ("d/README.txt", 1, ["a note"]),
+         ("d/2023-01-04.csv", 3, ["date,serial_number", "2023-01-04,A"])]
+NEWER = [("d/2023-01-03.csv", 4, DAY_3)]
+CORRECTED = [("d/2023-01-01 (1).csv", 5, [DAY_1[0], "2023-01-01,A,M3,5000,0,3", "2023-01-01,E,M3,5000,0,"])]
+
+
+def _table(spark, files, **kw):
+    return training_table_from_day_files(spark, *day_files_in_table(_files(spark, files)), **kw)
+
+
+def test_training_table_from_day_files(spark, scratch):
+    rows = {r.serial_number: r for r in _table(spark, FIRST + NEWER, out_dir=scratch).collect()}
+    assert set(rows) == {"A", "B"}
+    a, b = rows["A"], rows["B"]
+    assert (a.model, a.capacity_bytes, a.hard_live_cost, a.smart_9_raw, a.smart_5_raw) == ('M "x", 2', 4000, 2002, 18, 7)
+    assert (b.model, b.capacity_bytes, b.hard_live_cost, b.smart_9_raw, b.smart_5_raw) == ("M ", None, 1, None, None)
+    assert [r[0] for r in spark.read.parquet(f"{scratch}/rejected_files").collect()] == ["d/2023-01-04.csv"]
+
+
+def test_later_runs_equal_a_full_rebuild(spark, scratch):
+    _table(spark, FIRST, state_base=f"{scratch}/state")
+    for files in (FIRST + NEWER, FIRST + NEWER + CORRECTED, CORRECTED + NEWER + FIRST):
+        table = _table(spark, files, state_base=f"{scratch}/state")
+        assert bag_of(table.collect()) == bag_of(_table(spark, files).select(table.columns).collect())
+
+
+def test_csv_folder_gives_the_same_table(spark, scratch):
+    for path, _, lines in FIRST + NEWER:
+        _write(scratch, path, "\n".join(lines) + "\n")
+    assert bag_of(csv_folder_to_training_table(spark, scratch).collect()) == bag_of(_table(spark, FIRST + NEWER).collect())

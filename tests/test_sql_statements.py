@@ -31,6 +31,10 @@ CASES = [
     (training.latest_smart_readings_job, training.LATEST_SMART_READINGS_SQL),
     (training.upsert_smart_features_job, training.LATEST_SMART_READINGS_SQL),
     (training.appearance_counts_job, training.APPEARANCE_COUNTS_SQL),
+    (lifetimes.lifetime_survival_curve_job, lifetimes.LIFETIME_SURVIVAL_CURVE_SQL),
+    (lifetimes.failure_rate_and_spares_job, lifetimes.FAILURE_RATE_AND_SPARES_SQL),
+    (training.training_table_with_statistics_job, training.TRAINING_TABLE_WITH_STATISTICS_SQL),
+    (forecast.fleet_forecast_by_model_family_job, forecast.FLEET_FORECAST_BY_MODEL_FAMILY_SQL),
     (forecast.horizon_buckets_job, forecast.HORIZON_BUCKETS_SQL),
     (forecast.fleet_forecast_job, forecast.FLEET_FORECAST_SQL),
     (forecast.fleet_forecast_by_terabytes_job, forecast.FLEET_FORECAST_BY_TERABYTES_SQL),
