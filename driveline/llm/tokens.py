@@ -255,7 +255,8 @@ def token_counts(texts: Column, tokenizer: str) -> Column:
         encoder = WordEncoder.of(tokenizer)
         return pd.Series([len(encoder.encode(x)) // encoder.dtype.itemsize for x in texts], dtype="int64")
 
-    return count(texts)
+    # else Spark copies it into filters on the counts, and encodes each text again for them
+    return count.asNondeterministic()(texts)
 
 
 def token_shards(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
