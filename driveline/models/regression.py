@@ -143,9 +143,13 @@ def fit_lifetime_model(
     validation_fraction: float = 0.2,
     seed: int = 7,
     time_limit: float | None = None,
+    candidates_path: str | None = None,
 ) -> FitResult:
     """Train candidates on the labelled rows of ``table``, rank by validation MAE, keep and save the best.
 
+    With ``candidates_path`` every candidate is saved there with the leaderboard,
+    for :func:`rank_saved_models`.
+
     The feature columns follow the sparse rule over the whole table; the label
     is never a feature. Validation rows are chosen by hashing serial_number.
     """
@@ -164,6 +168,10 @@ def fit_lifetime_model(
     board = leaderboard(spark, fitted, "val_mae")
     if model_path:
         save_model(best, model_path)
+    if candidates_path:
+        for f in fitted:
+            save_model(PipelineModel(stages=list(enc.stages) + f.stages), f"{candidates_path}/models/{f.learner.name}")
+        board.write.mode("overwrite").parquet(f"{candidates_path}/leaderboard")
     train_enc.unpersist()
     val_enc.unpersist()
     return FitResult(board, best, spec, baseline, fitted[0].score)
@@ -178,6 +186,17 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def rank_saved_models(spark: SparkSession, candidates_path: str, rows: DataFrame) -> DataFrame:
+    """Saved candidates ranked by their mean absolute error on the labelled ones of ``rows``; nothing is fitted."""
+    labelled = rows.where(F.col(LABEL).isNotNull())
+    scores = []
+    for saved in spark.read.parquet(f"{candidates_path}/leaderboard").collect():  # one row per candidate
+        metrics = regression_metrics(load_model(f"{candidates_path}/models/{saved.model_name}").transform(labelled))
+        scores.append((metrics["mae"], saved.model_name, saved.val_mae, metrics["rows"]))
+    ranked = [(name, mae, val_mae, n, rank) for rank, (mae, name, val_mae, n) in enumerate(sorted(scores), start=1)]
+    return spark.createDataFrame(ranked, "model_name STRING, test_mae DOUBLE, val_mae DOUBLE, test_rows BIGINT, rank INT")
+
+
 def predict_disks(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Four-column per-disk predictions: the model's estimate of the lifetime label, unclamped."""
     scored = model.transform(rows)

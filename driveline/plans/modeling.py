@@ -8,6 +8,7 @@ remaining; they are not clamped and may be negative.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,16 @@ from pyspark.sql import functions as F
 from driveline.models import learners as lrn
 from driveline.models import regression as rg
 from driveline.models.features import TREE_FEATURES, category_slots, encoder, feature_spec
+from driveline.functions import failure_flag
 from driveline.operators import forecast as fc
 from driveline.operators.prepare import prepare_training_rows, train_test_split
+from driveline.operators.ranking import global_row_numbers
 from driveline.plans.forecast import write_forecast
-from driveline.plans.snapshots import read_snapshot_tree_job
-from driveline.schema import DATE, KEY, LABEL
+from driveline.plans.snapshots import read_snapshot_tree_job, snapshot_rows_and_columns
+from driveline.plans.training import build_training_table
+from driveline.schema import DATE, FAILURE, KEY, LABEL
 from driveline.session import new_run_dir, stable_dir
+from driveline.sources import stores
 from driveline.sources.tables import load
 
 
@@ -41,16 +46,19 @@ def fit_lifetime_model_job(
 def ensure_model(spark: SparkSession, tables_dir: str, model_path: str | None = None):
     """The saved lifetime model, trained first if none is stored yet."""
     model_path = model_path or saved_model_path(spark, tables_dir)
-    if not _model_saved(spark, model_path):
+    if not model_saved(spark, model_path):
         fit_lifetime_model_job(spark, tables_dir, model_path)
     return rg.load_model(model_path)
 
 
-def _model_saved(spark: SparkSession, path: str) -> bool:
+def model_saved(spark: SparkSession, path: str) -> bool:
+    """True if a model is stored at ``path``; storage errors are raised, so that they never lead to a new training."""
     try:
-        rg.load_model(path)
+        spark.read.text(f"{path}/metadata")
         return True
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -109,6 +117,57 @@ def holdout_evaluation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def leaderboard_on_supplied_rows_job(
+    spark: SparkSession, tables_dir: str, supplied: DataFrame | None = None, candidates_path: str | None = None
+) -> DataFrame:
+    """Rank all saved candidate models by their error on ``supplied`` labelled rows.
+
+    The candidates are trained on four fifths of the training table if
+    ``candidates_path`` holds none yet; the other fifth is supplied by default.
+    """
+    _, train, test = _split(spark, tables_dir)
+    candidates_path = candidates_path or new_run_dir(spark, "lifetime_candidates")
+    if not stores.exists(spark, f"{candidates_path}/leaderboard"):
+        rg.fit_lifetime_model(train, candidates_path=candidates_path)
+    return rg.rank_saved_models(spark, candidates_path, test if supplied is None else supplied)
+
+
+def backtest(rows: DataFrame, smart: list[str], out_dir: str, days: int = 90) -> DataFrame:
+    """Per tenth of the disks in service on a past day, by predicted lifetime: how many failed afterwards.
+
+    The day is the latest one at least ``days`` before the last. The model is
+    trained on the training table as of that day and scores that day's rows of
+    disks that had not failed on it. Tenth 1 has the lowest predictions.
+    Writes the training table and the scores under ``out_dir``; no rows, or none
+    that old, give an empty result.
+    """
+    spark, schema = rows.sparkSession, "tenth INT, disks BIGINT, failed_disks BIGINT, mean_prediction DOUBLE"
+    last = rows.agg(F.max(DATE)).first()[0]
+    cut = None if last is None else rows.where(F.col(DATE) <= F.date_sub(F.lit(last), days)).agg(F.max(DATE)).first()[0]
+    if cut is None:
+        return spark.createDataFrame([], schema)
+    known = rows.where(F.col(DATE) <= F.lit(cut))
+    build_training_table(known, smart).write.parquet(f"{out_dir}/training_table")
+    model = rg.fit_lifetime_model(spark.read.parquet(f"{out_dir}/training_table")).best
+    in_service = known.where((F.col(DATE) == F.lit(cut)) & ~failure_flag(FAILURE))
+    rg.predict_disks(model, in_service).write.parquet(f"{out_dir}/disk_predictions")
+    scored = spark.read.parquet(f"{out_dir}/disk_predictions").select(KEY, F.col("predicted_days_to_failure").alias("prediction"))
+    placed = global_row_numbers(scored, [F.col("prediction").asc(), F.col(KEY).asc()], "place", "total")
+    size, larger = F.floor(F.col("total") / 10), F.col("total") % 10  # the first tenths take one disk more
+    before, in_larger = F.col("place") - 1, larger * (size + 1)
+    tenth = F.when(before < in_larger, F.floor(before / (size + 1))).otherwise(larger + F.floor((before - in_larger) / F.greatest(size, F.lit(1))))
+    failed = rows.where((F.col(DATE) > F.lit(cut)) & failure_flag(FAILURE)).select(KEY, F.lit(1).alias("failed")).distinct()
+    return placed.join(failed, KEY, "left").groupBy((tenth + 1).cast("int").alias("tenth")).agg(
+        F.count(F.lit(1)).alias("disks"), F.count("failed").alias("failed_disks"), F.avg("prediction").alias("mean_prediction")
+    )
+
+
+def backtest_lifetime_model_job(spark: SparkSession, tables_dir: str, days: int = 90, out_dir: str | None = None) -> DataFrame:
+    """Train on the fleet as known ``days`` ago and compare its scores with the failures that followed."""
+    rows, smart = snapshot_rows_and_columns(spark, tables_dir)
+    return backtest(rows, smart, out_dir or new_run_dir(spark, "backtest"), days)
+
+
 def patience_stop(errors: list[float], patience: int) -> int:
     """Rounds to keep: the best round seen before ``patience`` rounds pass without improvement."""
     best, best_err = 0, float("inf")
@@ -177,7 +236,8 @@ def experiment_rows(table: DataFrame) -> DataFrame:
     rows equal in every column removed, null labels left out; a hash of the row serves as its key."""
     prepared = prepare_training_rows(table, kept=[c for c in table.columns if c != KEY])
     prepared = prepared.where(F.col(LABEL).isNotNull())
-    return prepared.withColumn(KEY, F.xxhash64(*[F.col(c) for c in prepared.columns]).cast("string"))
+    row = F.to_json(F.struct(*prepared.columns), {"ignoreNullFields": "false"})  # a null is told from a missing value
+    return prepared.withColumn(KEY, F.sha2(row, 256))
 
 
 def fit_model_families_job(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
