@@ -19,15 +19,21 @@ from pyspark.sql import types as T
 from driveline.sources.tables import load
 
 #: (bytes up to which the band holds, lowest ratio, highest ratio). Texts under the first bound are not judged.
+#: The highest ratios lie between dense prose and base64. Chinese, even with characters drawn at random by frequency,
+#: measures at most 0.80 at 641 bytes, 0.71 at 2,100 and 0.66 from 10,000; base64 at least 0.81 at 768, 0.77 at 2,048 and
+#: 0.75 at any length. Up to 640 bytes they overlap, and both pass.
 BANDS = [
     (128, 0.0, 9.0),
     (256, 0.40, 1.05),
     (512, 0.40, 1.00),
-    (1_024, 0.40, 0.95),
-    (4_096, 0.36, 0.90),
-    (16_384, 0.32, 0.85),
-    (65_536, 0.27, 0.80),
-    (float("inf"), 0.22, 0.80),
+    (640, 0.40, 0.87),
+    (768, 0.40, 0.805),
+    (1_024, 0.40, 0.785),
+    (2_048, 0.36, 0.765),
+    (4_096, 0.36, 0.735),
+    (16_384, 0.32, 0.72),
+    (65_536, 0.27, 0.70),
+    (float("inf"), 0.22, 0.70),
 ]
 CHUNK_BYTES = 4_096
 #: Share of a document's chunks that may lie outside their band.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -9,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -52,6 +54,28 @@ def test_good_documents_keep_their_columns(spark):
     assert odd_texts()[5] in texts and odd_texts()[13] not in texts and None not in texts
 
 
+def compress(data):
+    return zstandard.ZstdCompressor(level=quality.LEVEL).compress(data)
+
+
+@pytest.mark.parametrize("size", [1_600, 3_000, 4_097, 10_000, 100_000])
+def test_encoded_documents_are_rejected(size):
+    # made up for the test: random bytes as mail attachments are written
+    encoded = base64.encodebytes(np.random.default_rng(size).bytes(size)).decode()[:size]
+    *_, base_failed, kept = quality.judge(encoded, compress)
+    assert not base_failed and not kept
+
+
+@pytest.mark.parametrize("size", [700, 1_100, 2_100, 5_000, 40_000])
+def test_dense_scripts_are_kept(size):
+    # made up for the test: characters of three bytes, as unevenly used as in Chinese, with a blank after every sixth
+    rng = np.random.default_rng(size)
+    common = 1 / np.arange(3, 1_503)
+    letters = [chr(0x4E00 + 5 * i) for i in rng.choice(1_500, size // 3, p=common / common.sum())]
+    text = " ".join("".join(letters[i : i + 6]) for i in range(0, len(letters), 6))
+    assert quality.judge(text, compress)[-1]
+
+
 def plain_fingerprint(text):
     words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = WORD.findall(words)
