@@ -23,7 +23,7 @@ from driveline.sources.tables import load
 #: measures at most 0.80 at 641 bytes, 0.71 at 2,100 and 0.66 from 10,000; base64 at least 0.81 at 768, 0.77 at 2,048 and
 #: 0.75 at any length. Up to 640 bytes they overlap, and both pass.
 BANDS = [
-    (128, 0.0, 9.0),
+    (128, 0.0, float("inf")),
     (256, 0.40, 1.05),
     (512, 0.40, 1.00),
     (640, 0.40, 0.87),
@@ -36,7 +36,7 @@ BANDS = [
     (float("inf"), 0.22, 0.70),
 ]
 CHUNK_BYTES = 4_096
-#: Share of a document's chunks that may lie outside their band.
+#: Share of a document's bytes whose chunks may lie outside their band.
 BAD_CHUNKS = 0.3
 #: zstandard level of every measured ratio; the bands belong to it.
 LEVEL = 3
@@ -94,7 +94,7 @@ def judge(text: str | None, compress) -> tuple:
     bad = 0.0
     if len(raw) > CHUNK_BYTES:
         chunks = [raw[i : i + CHUNK_BYTES] for i in range(0, len(raw), CHUNK_BYTES)]
-        bad = sum(not in_band(len(compress(c)) / len(c), len(c)) for c in chunks) / len(chunks)
+        bad = sum(len(c) for c in chunks if not in_band(len(compress(c)) / len(c), len(c))) / len(raw)
     return (
         n,
         len(text) - sum(text.count(c) for c in SPACES),

@@ -76,6 +76,15 @@ def test_dense_scripts_are_kept(size):
     assert quality.judge(text, compress)[-1]
 
 
+@pytest.mark.parametrize("over", [1, 5, 40, 200])
+@pytest.mark.parametrize("chunks", [1, 2])
+def test_a_short_last_chunk_does_not_reject(chunks, over):
+    text = odd_texts()[14][: chunks * quality.CHUNK_BYTES + over - 1] + "x"
+    assert quality.judge(text, compress)[-1]
+    repetitive_end = text[:-over] + "x" * over
+    assert quality.judge(repetitive_end, compress)[-1]
+
+
 def plain_fingerprint(text):
     words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = WORD.findall(words)
