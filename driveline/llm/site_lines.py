@@ -14,7 +14,7 @@ from driveline.llm.store import written
 from driveline.sources.tables import load
 
 #: A line on a larger share of a site's pages is boilerplate.
-RATIO = 0.05
+RATIO = 0.01
 #: Fewer pages than this never make a line boilerplate, so that small sites keep their text.
 MIN_PAGES = 8
 
@@ -66,5 +66,5 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = RATIO
 
 
 def site_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that its source repeats on more than a twentieth of its pages."""
+    """Every document without the lines that its source repeats on more than a hundredth of its pages."""
     return drop_boilerplate(load(spark, tables_dir, "documents"))
