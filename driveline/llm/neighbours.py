@@ -4,7 +4,8 @@ Each tree gives every vector a long hash string, one bit for each random
 hyperplane, and keeps the strings in a sorted array. Vectors that share a
 prefix lie side by side, and the longer the prefix, the nearer they tend to be.
 A query descends to its longest matching prefix in every tree; then all trees
-ascend together, one bit at a time, until the ranges hold enough candidates.
+ascend together, one bit at a time, until the ranges hold enough candidates, or
+all vectors.
 The candidates are ranked by their exact distance.
 """
 
@@ -27,6 +28,8 @@ QUERY_ROWS = 2_048
 #: The trees ascend until their ranges hold this many entries for each vector of the forest. One half finds over
 #: nine of ten true neighbours even among vectors without any structure; clustered ones need far less.
 ENTRIES = 0.5
+#: Entries for each neighbour asked for, at least: in a small forest, ENTRIES alone would stop at a few near strings.
+LEAST_ENTRIES = 40
 SEED = 7
 
 
@@ -45,8 +48,14 @@ class Forest:
         weights = 1 << np.arange(self.bits - 1, -1, -1, dtype=np.int64)
         return np.stack([(vectors @ planes > 0) @ weights for planes in self.planes])
 
-    def candidates(self, queries: np.ndarray, enough: float):
-        """For each query, the rows in its prefix ranges at the longest prefix at which all trees' ranges hold ``enough`` entries."""
+    def candidates(self, queries: np.ndarray, own: np.ndarray, ids: np.ndarray, enough: float, k: int):
+        """For each query, the rows in its prefix ranges whose ``ids`` differ from its ``own``.
+
+        The prefix is the longest at which all trees' ranges hold ``enough``
+        entries and ``k`` such rows, or else empty, which finds the whole forest.
+        Rows that share the whole string, as the query itself and its copies do
+        in every tree, come on top of ``enough``.
+        """
         hashes = self.hashes(queries)
         low = np.zeros((self.bits + 1, self.trees, len(queries)), dtype=np.int64)
         high = np.full_like(low, self.size)
@@ -55,13 +64,19 @@ class Forest:
                 start = (hashes[tree] >> left) << left
                 low[self.bits - left, tree] = np.searchsorted(self.sorted[tree], start)
                 high[self.bits - left, tree] = np.searchsorted(self.sorted[tree], start + (1 << left))
-        held = (high - low).sum(axis=1) >= enough
+        entries = (high - low).sum(axis=1)
+        held = entries >= enough + np.minimum(entries[self.bits], self.trees * (k + 1))
         depth = np.where(held.any(axis=0), self.bits - held[::-1].argmax(axis=0), 0)
         for i, x in enumerate(depth):
-            found = np.zeros(self.size, dtype=bool)
-            for tree in range(self.trees):
-                found[self.order[tree, low[x, tree, i] : high[x, tree, i]]] = True
-            yield np.flatnonzero(found)
+            others, near = ids != own[i], np.empty(0, dtype=np.int64)
+            for bits in range(x, -1, -1):
+                found = np.zeros(self.size, dtype=bool)
+                for tree in range(self.trees):
+                    found[self.order[tree, low[bits, tree, i] : high[bits, tree, i]]] = True
+                near = np.flatnonzero(found & others)
+                if near.size >= k:
+                    break
+            yield near
 
 
 def usable(vector: Column) -> Column:
@@ -95,10 +110,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, entries: float = E
         if asked.empty or stored.empty:
             return pd.DataFrame({c: [] for c in names})
         points, queries, ids = np.stack(stored["vector"]), np.stack(asked["vector"]), stored["vec_id"].to_numpy()
-        found = Forest(points).candidates(queries, entries * len(points))
+        found = Forest(points).candidates(queries, asked["vec_id"].to_numpy(), ids, max(entries * len(points), LEAST_ENTRIES * k), k)
         out = []
         for query, own, near in zip(queries, asked["vec_id"], found, strict=True):
-            near = near[ids[near] != own]
             score = np.sqrt(((points[near] - query) ** 2).sum(axis=1))
             best = np.lexsort((ids[near], score))[:k]
             out.append(pd.DataFrame({"query_id": own, "vec_id": ids[near[best]], "score": score[best]}))
