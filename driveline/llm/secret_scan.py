@@ -1,9 +1,10 @@
 """Secret scans with a random forest that removes false positives.
 
 Any run of letters and digits may be a key, or a checksum, a commit or a word.
-Candidates are found by shape, described by their length, character
-transitions, share of dictionary words, the path they stand in and the words
-beside them, and judged by a random forest trained on labelled findings.
+Candidates are found by shape or by the assignment before them, described by
+their length, character transitions, share of dictionary words, the path they
+stand in and the words beside them, and judged by a random forest trained on
+labelled findings.
 """
 
 from __future__ import annotations
@@ -17,12 +18,22 @@ from pyspark.sql import functions as F
 
 from driveline.llm.store import written
 
-#: At least 16 characters of a key's alphabet, a digit among them.
-CANDIDATE = r"(?=[A-Za-z_+/=-]*[0-9])[A-Za-z0-9_+/=-]{16,}"
+#: Characters that end a value, in settings, query strings and JSON alike.
+ENDS = r"""\s"'`,;&<>|\\=:"""
+#: Equals signs that fill up a value, not those that assign one.
+PADDING = "(?:={1,2}(?![^&,;<>\"'` ]))?"
+#: Any value of at least 4 characters after an assignment.
+ASSIGNED = rf"""(?<=[:=>][\\"'`(\[{{]{{0,3}})[^{ENDS}(\[{{][^{ENDS}]{{2,}}[^{ENDS}.)\]}}]""" + PADDING
+#: Elsewhere, at least 16 characters of a key's alphabet, a digit among them.
+CANDIDATE = ASSIGNED + r"|(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{16,}" + PADDING
+#: What assigns the next word: an assignment or a credential word at a word's end.
+LEADING = r"""([:=>][\\"'`(\[{]*|(?i:pass(?:word|wd|phrase|code)?|pwd|token|secret|key|bearer|basic|credentials?|pin)["'`)]*(?: +(?:is|was))?) +"""
 #: Documents from which a word is in the dictionary.
 DICTIONARY_DOCS = 20
 PIECE = r"[a-z]{4,12}"
 NEIGHBOURS = 3
+#: Characters that are read of each neighbouring word, and of what stands beside a candidate in its own word.
+NEAR = 40
 CONTEXT_FEATURES = 256
 TREES = 40
 TREE_DEPTH = 8
@@ -31,17 +42,26 @@ TRAINING_ROWS = 20_000
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """(doc_id, path, word, value, beside) for each candidate of each text; ``word`` is its place among the text's words."""
-    words = F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " +", -1)
-    found = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), words.alias("words"))
-    placed = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("word"), F.regexp_extract(w, CANDIDATE, 0).alias("value"), w.alias("whole"))), lambda x: x["value"] != "")
+    """(doc_id, path, word, place, value, beside) for each candidate of each text.
+
+    ``word`` is the place of its word among the text's words, and ``place`` its
+    own among the candidates of that word: text without blanks is one word.
+    """
+    text = F.regexp_replace(F.regexp_replace("text", r"[\x09-\x0D]", " "), LEADING, "$1 =")
+    found = docs.where(text.rlike(CANDIDATE)).select("doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.split(text, " +", -1).alias("words"))
+    placed = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("word"), w.alias("whole"))), lambda x: x["whole"].rlike(CANDIDATE))
     rows = found.select("doc_id", "path", "words", F.explode(placed).alias("x")).select("doc_id", "path", "words", "x.*")
     start = F.greatest(F.lit(1), F.col("word") + 1 - NEIGHBOURS)
-    before = F.transform(F.slice("words", start, F.col("word") + 1 - start), lambda w: F.concat(F.lit("<"), F.lower(w)))
-    after = F.transform(F.slice("words", F.col("word") + 2, F.lit(NEIGHBOURS)), lambda w: F.concat(F.lit(">"), F.lower(w)))
-    frame = F.array(F.concat(F.lit("in "), F.regexp_replace(F.lower("whole"), CANDIDATE.replace("A-Z", ""), "")))
-    beside = F.concat(before, after, frame, F.transform(F.split(F.lower("path"), "[^a-z]+"), lambda p: F.concat(F.lit("at "), p)))
-    return rows.select("doc_id", "path", "word", "value", beside.alias("beside"))
+    before = F.transform(F.slice("words", start, F.col("word") + 1 - start), lambda w: F.concat(F.lit("<"), F.lower(F.right(w, F.lit(NEAR)))))
+    after = F.transform(F.slice("words", F.col("word") + 2, F.lit(NEIGHBOURS)), lambda w: F.concat(F.lit(">"), F.lower(F.left(w, F.lit(NEAR)))))
+    between = F.split("whole", CANDIDATE, -1)
+    parts = F.arrays_zip(F.regexp_extract_all("whole", F.lit(CANDIDATE), F.lit(0)).alias("value"), between.alias("left"), F.slice(between, 2, F.size(between)).alias("right"))
+    each = rows.select("doc_id", "path", "word", F.concat(before, after).alias("near"), parts.alias("parts"))
+    each = each.select("doc_id", "path", "word", "near", F.posexplode("parts").alias("place", "part")).where("part.value is not null")
+    left, right = F.lower(F.right("part.left", F.lit(NEAR))), F.lower(F.left("part.right", F.lit(NEAR)))
+    frame = F.array(F.concat(F.lit("in "), left), F.concat(F.lit("to "), right), F.concat(F.lit("<"), F.regexp_extract(left, "([a-z_-]+)[^a-z]*$", 1)))
+    beside = F.concat("near", frame, F.transform(F.split(F.lower("path"), "[^a-z]+"), lambda p: F.concat(F.lit("at "), p)))
+    return each.select("doc_id", "path", "word", "place", "part.value", beside.alias("beside"))
 
 
 def dictionary(docs: DataFrame, found: DataFrame, least: int = DICTIONARY_DOCS) -> DataFrame:
@@ -86,7 +106,7 @@ def judged(model: PipelineModel, findings: DataFrame) -> DataFrame:
 
 
 def scan_secrets(docs: DataFrame, labelled_docs: DataFrame, path: str = "source") -> DataFrame:
-    """(doc_id, word, value, probability, is_secret) for each candidate in ``docs`` (doc_id, text and the column ``path``).
+    """(doc_id, word, place, value, probability, is_secret) for each candidate in ``docs`` (doc_id, text and the column ``path``).
 
     ``labelled_docs`` has the same columns and ``secret``: whether the
     candidates of its text are real. Both kinds are needed. Null and empty texts
@@ -99,4 +119,4 @@ def scan_secrets(docs: DataFrame, labelled_docs: DataFrame, path: str = "source"
     training = described(examples, known).withColumn("label", F.col("doc_id.secret").cast("double"))
     model = fit_forest(training)
     found = judged(model, described(found, known))
-    return found.select("doc_id", "word", "value", "probability", (F.col("probability") >= 0.5).alias("is_secret"))
+    return found.select("doc_id", "word", "place", "value", "probability", (F.col("probability") >= 0.5).alias("is_secret"))
