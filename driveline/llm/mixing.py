@@ -151,10 +151,11 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, with their own columns: one row for each time that the mix takes a document.
 
     A document that a source's target cuts off is taken whole. Rows that share
-    a doc_id share their words evenly.
+    a doc_id share their words evenly. Documents without words (a null, empty or
+    blank text) are left out; an empty table gives an empty one.
     """
     columns = docs.columns
-    taken = mix_sources(docs).groupBy("doc_id").agg(F.ceil(F.sum("taken") / F.sum("size")).cast("int").alias("_times"))
+    taken = mix_sources(docs).where("size > 0").groupBy("doc_id").agg(F.ceil(F.sum("taken") / F.sum("size")).cast("int").alias("_times"))
     taken = taken.where("_times > 0").withColumnRenamed("doc_id", "_doc_id")
     times = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
     return times.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*columns)

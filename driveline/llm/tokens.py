@@ -20,7 +20,7 @@ import os
 import uuid
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from unicodedata import normalize
 
 import numpy as np
@@ -35,8 +35,8 @@ from driveline.llm.store import open_folder, written
 from driveline.session import new_run_dir
 from driveline.sources.tables import load
 
-#: Words whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED = 700_000
+#: Words whose ids, or only their number, a worker remembers at least; at twice as many it forgets those that it met longest ago.
+REMEMBERED_IDS, REMEMBERED_COUNTS = 500_000, 1_000_000
 #: Marks that may end a word.
 MARKS = ".,;:!?"
 KEYS_PER_INDEX = 200_000
@@ -49,6 +49,24 @@ PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_SIGNS = {b: 256 + i for i, b in enumerate(x for x in range(256) if x not in PRINTABLE)}
 
 
+class Remembered(dict):
+    """What ``find`` returns for a word, worked out when the word is first looked up."""
+
+    def __init__(self, find: Callable[[str], object], words: int):
+        self.find, self.words, self.older = find, words, {}
+
+    def __missing__(self, word: str):
+        found = self.older.get(word)
+        self[word] = found = self.find(word) if found is None else found
+        return found
+
+    def forget(self) -> None:
+        """Past ``words`` words, keep only those and the ones looked up from now on."""
+        if len(self) > self.words:
+            self.older = dict(self)
+            self.clear()
+
+
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer that lower-cases and never joins words across a blank or line end.
 
@@ -66,7 +84,8 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = "H" if self.dtype.itemsize == 2 else "I"
-        self.known: dict[str, bytes] = {"": b""}
+        self.known = Remembered(lambda w: array(self.code, self.ids(w)).tobytes(), REMEMBERED_IDS)
+        self.counts = Remembered(lambda w: len(self.ids(w)), REMEMBERED_COUNTS)
 
     @classmethod
     def of(cls, path: str) -> WordEncoder:
@@ -75,42 +94,29 @@ class WordEncoder:
             cls._open[path] = cls(path)
         return cls._open[path]
 
-    def learn(self, words: list[str]) -> None:
-        """Remember the ids of ``words``.
+    def ids(self, word: str) -> list[int]:
+        """The ids of one word.
 
-        The tokenizer lower-cases and parts letters from marks, so a word of
-        letters is encoded once for all its spellings with capitals or a mark at its end.
+        The tokenizer lower-cases and parts letters from marks. Words of letters,
+        with or without a mark at their end, need nothing else and go straight to its model.
         """
-        for w in words:
-            letters, mark = (w[:-1], w[-1]) if len(w) > 1 and w[-1] in MARKS else (w, "")
-            small = letters.lower()
-            # a dotted capital I leaves a loose dot, and sigma's lower case depends on its place
-            if not (letters.isalpha() and small.isalpha()) or "\u03a3" in letters:
-                small, mark = w, ""
-            for part in (small, mark):
-                if part not in self.known:
-                    self.known[part] = self.ids(part)
-            self.known[w] = self.known[small] + self.known[mark]
-
-    def ids(self, word: str) -> bytes:
-        """The ids of one word. Letters need no parting, so they go straight to the tokenizer's model."""
-        if word.isalpha() and word.lower() == word:
-            plain = word if word.isascii() else normalize("NFC", word).encode().decode("latin-1").translate(BYTE_SIGNS)
-            found = [x.id for x in self.model.tokenize(plain)]
-        else:
-            found = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return array(self.code, found).tobytes()
+        letters, mark = (word[:-1], word[-1:]) if word[-1:] in MARKS else (word, "")
+        small = letters.lower()
+        # a dotted capital I leaves a loose dot, and sigma's lower case depends on its place
+        if not (letters.isalpha() and small.isalpha()) or "\u03a3" in letters:
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        plain = small if small.isascii() else normalize("NFC", small).encode().decode("latin-1").translate(BYTE_SIGNS)
+        return [x.id for part in (plain, mark) if part for x in self.model.tokenize(part)]
 
     def encode(self, text: str | None) -> bytes:
         """The ids of the whole text as raw bytes of ``dtype``, without special tokens."""
-        words = (text or "").replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {"": b""}
-            new = list(set(words) - {""})
-        if new:
-            self.learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+        self.known.forget()
+        return b"".join(map(self.known.__getitem__, (text or "").replace("\n", " ").split(" ")))
+
+    def count(self, text: str | None) -> int:
+        """The number of ids of the whole text."""
+        self.counts.forget()
+        return sum(map(self.counts.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
 def tokenizer_file(name: str = VOCABULARY) -> str:
@@ -253,7 +259,7 @@ def token_counts(texts: Column, tokenizer: str) -> Column:
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
         encoder = WordEncoder.of(tokenizer)
-        return pd.Series([len(encoder.encode(x)) // encoder.dtype.itemsize for x in texts], dtype="int64")
+        return pd.Series([encoder.count(x) for x in texts], dtype="int64")
 
     # else Spark copies it into filters on the counts, and encodes each text again for them
     return count.asNondeterministic()(texts)
