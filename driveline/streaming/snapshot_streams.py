@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from driveline.functions import failure_flag
 from driveline.operators import episodes as ep
 from driveline.operators import lifetime as lt
-from driveline.schema import DATE, FAILURE, KEY, MODEL
+from driveline.schema import CAPACITY, DATE, FAILURE, KEY, MODEL
 from driveline.sources import snapshots as snap
 from driveline.plans.snapshots import read_compacted
 from driveline.session import checkpoint_dir
@@ -274,9 +274,9 @@ def failure_episodes_stream(
             in_order = first_new.join(late, KEY, "left_anti")
             carried = in_order.where(F.col("open_start").isNotNull()).select(
                 KEY, F.col("open_start").alias(DATE), F.lit(None).cast("string").alias(MODEL),
-                F.lit(0).alias(FAILURE),
+                F.lit(None).cast("bigint").alias(CAPACITY), F.lit(0).alias(FAILURE),
             )
-            seq = fresh.join(in_order.select(KEY), KEY, "left_semi").select(KEY, DATE, MODEL, FAILURE).unionByName(carried)
+            seq = fresh.join(in_order.select(KEY), KEY, "left_semi").select(*carried.columns).unionByName(carried)
             new_eps = ep.failure_episodes(seq)
             redo_rows = None
             if late.limit(1).count():
