@@ -10,27 +10,48 @@ suffixes, so it costs steps for letters, not comparisons with words.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driveline.llm.store import written
 
-#: Letters of words: basic Latin, and Latin-1 from capital A with grave on.
-LETTERS = r"[A-Za-zÀ-ÿ]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Runs of letters in UTF-8: basic Latin, and Latin-1 from capital A with grave (U+00C0) on.
+LETTERS = re.compile(rb"(?:[A-Za-z]+|\xc3[\x80-\xbf])+")
 MIN_LETTERS, MIN_COUNT = 6, 5
 #: A word is a variant of a near word that is at least this many times as frequent.
 TIMES = 5
 #: Words for each part of the search; each word is in up to four parts.
 PART_WORDS = 25_000
+#: Different words that a task counts before it passes them on.
+COUNTED_WORDS = 200_000
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n): how often each word occurs in the whole ``text`` of all rows, A to Z read as lower case."""
-    raw = docs.select(F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("raw")).groupBy("raw").agg(F.count(F.lit(1)).alias("n"))
-    return raw.groupBy(F.translate("raw", UPPER, LOWER).alias("word")).agg(F.sum("n").alias("n"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[bytes] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            columns = [pa.array(list(counts), pa.binary()).cast(pa.string()), pa.array(list(counts.values()), pa.int64())]
+            counts.clear()
+            return pa.RecordBatch.from_arrays(columns, ["word", "n"])
+
+        for batch in batches:
+            for text in batch.column(0).cast(pa.binary()):
+                counts.update(LETTERS.findall((text.as_py() or b"").lower()))  # bytes change from A to Z only
+                if len(counts) > COUNTED_WORDS:
+                    yield counted()
+        yield counted()
+
+    return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class SuffixIndex:
@@ -103,8 +124,9 @@ class SuffixIndex:
             whole = at < np.searchsorted(self.starts, high)
             found.append(np.stack([word[whole], np.searchsorted(self.ends, self.suffixes[self.starts[at[whole]]])]))
             erring, plain = use_letter(erring[:, ~done]), use_letter(plain)
-        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-        return pairs[0], pairs[1]
+        word, other = np.concatenate(found, axis=1)
+        pairs = np.unique(word * self.ends.size + other)
+        return pairs // self.ends.size, pairs % self.ends.size
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -123,6 +145,7 @@ def near_words(words: DataFrame) -> DataFrame:
     dealt = dealt.groupBy("part", "word", "n").agg(F.max("asks_first").alias("asks_first"), F.max("asks_last").alias("asks_last"))
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.iloc[np.argsort([w[::-1] for w in part["word"]])]  # like words together, so that searches read near places
         names, counts = part["word"].to_numpy(dtype=object), part["n"].to_numpy()
         lengths = part["word"].str.len().to_numpy()
         found = []
@@ -130,7 +153,7 @@ def near_words(words: DataFrame) -> DataFrame:
             asked = np.flatnonzero(part[column].to_numpy(dtype=bool))
             index = SuffixIndex([w[::-1] for w in names] if turned else list(names))
             found.append(np.stack(index.near(asked, exact[asked])))
-        word, near = np.unique(np.concatenate(found, axis=1), axis=1)
+        word, near = np.concatenate(found, axis=1)
         return pd.DataFrame({"word": names[word], "near": names[near], "near_n": counts[near]})
 
     return dealt.groupBy("part").applyInPandas(search, "word string, near string, near_n long").distinct()
