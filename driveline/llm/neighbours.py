@@ -25,9 +25,10 @@ BITS = 24
 FOREST_ROWS = 16_384
 #: Queries that one task answers.
 QUERY_ROWS = 2_048
-#: The trees ascend until their ranges hold this many entries for each vector of the forest. One half finds over
-#: nine of ten true neighbours even among vectors without any structure; clustered ones need far less.
-ENTRIES = 0.5
+#: At first the trees ascend until their ranges hold this many entries for each vector of the forest. If that finds less
+#: than RECALL of the true neighbours of TRIED queries, half as many again, and so on: clustered vectors need far fewer
+#: entries than those without any structure.
+ENTRIES, RECALL, TRIED = 0.25, 0.95, 64
 #: Entries for each neighbour asked for, at least: in a small forest, ENTRIES alone would stop at a few near strings.
 LEAST_ENTRIES = 40
 SEED = 7
@@ -78,6 +79,19 @@ class Forest:
                     break
             yield near
 
+    def enough(self, points: np.ndarray, queries: np.ndarray, own: np.ndarray, ids: np.ndarray, entries: float, k: int) -> float:
+        """The entries with which at least RECALL of the ``k`` nearest ``points`` are found, measured on the first TRIED queries."""
+        true = []
+        for query, i in zip(queries[:TRIED], own, strict=False):
+            score = np.where(ids == i, np.inf, ((points - query) ** 2).sum(axis=1))
+            true.append(np.argsort(score, kind="stable")[: min(k, int(np.isfinite(score).sum()))])
+        while entries < self.trees * self.size:
+            found = self.candidates(queries[:TRIED], own, ids, entries, k)
+            if sum(np.isin(t, f).sum() for t, f in zip(true, found, strict=True)) >= RECALL * sum(map(len, true)):
+                break
+            entries *= 1.5
+        return entries
+
 
 def usable(vector: Column) -> Column:
     """True for vectors that have a direction: no null or non-finite component, and not all zero."""
@@ -110,7 +124,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, entries: float = E
         if asked.empty or stored.empty:
             return pd.DataFrame({c: [] for c in names})
         points, queries, ids = np.stack(stored["vector"]), np.stack(asked["vector"]), stored["vec_id"].to_numpy()
-        found = Forest(points).candidates(queries, asked["vec_id"].to_numpy(), ids, max(entries * len(points), LEAST_ENTRIES * k), k)
+        forest, own = Forest(points), asked["vec_id"].to_numpy()
+        found = forest.candidates(queries, own, ids, forest.enough(points, queries, own, ids, max(entries * len(points), LEAST_ENTRIES * k), k), k)
         out = []
         for query, own, near in zip(queries, asked["vec_id"], found, strict=True):
             score = np.sqrt(((points[near] - query) ** 2).sum(axis=1))
