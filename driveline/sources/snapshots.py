@@ -24,6 +24,7 @@ from driveline.schema import CAPACITY, DATE, FAILURE, KEY, MODEL, REQUIRED_COLUM
 
 PRESENT = "_smart_present"
 LOADED_AT = "loaded_at"
+MODIFIED_AT = "modified_at"
 FILE_PATH = "file_path"
 LINE = "line"
 
@@ -64,6 +65,7 @@ def file_catalog(day_files: DataFrame, smart: list[str]) -> DataFrame:
         has_required.alias("has_required"),
         (is_csv & has_required).alias("accepted"),
         date_from_file_name("file_name").alias("file_date"),
+        MODIFIED_AT,
         present.alias(PRESENT),
     )
 
@@ -83,7 +85,7 @@ def _in_folder(folder: str):
 def accepted_files(day_files: DataFrame, smart: list[str], root: str = "fleet/", folder: str | None = None) -> DataFrame:
     cat = file_catalog(day_files, smart).where("accepted")
     cat = cat.where(_in_folder(folder)) if folder is not None else cat.where(_under(root))
-    return cat.select(FILE_PATH, "file_date", PRESENT)
+    return cat.select(FILE_PATH, "file_date", MODIFIED_AT, PRESENT)
 
 
 def catalog_facts(
@@ -124,7 +126,11 @@ def raw_snapshot_rows(
         files = bounded_broadcast(files)
     elif accepted_count <= BROADCAST_MAX_ROWS:
         files = F.broadcast(files)
-    rows = drive_days.join(files, FILE_PATH)
+    return bind_by_header(drive_days.join(files, FILE_PATH), smart)
+
+
+def bind_by_header(rows: DataFrame, smart: list[str]) -> DataFrame:
+    """Rows joined to their file's catalog entry, with SMART values only where the file's header had the column."""
     values = [F.when(F.col(PRESENT)[i], F.col(c)).alias(c) for i, c in enumerate(smart)]
     return rows.select(
         F.col(DATE),
@@ -137,7 +143,7 @@ def raw_snapshot_rows(
         F.col(LOADED_AT),
         F.col("file_date"),
         F.col(PRESENT),
-        *[c for c in [LINE] if c in drive_days.columns],
+        *[c for c in [LINE] if c in rows.columns],
     )
 
 

@@ -9,21 +9,26 @@ all keyed by batch id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driveline.functions import failure_flag
-from driveline.operators import episodes as ep
 from driveline.operators import lifetime as lt
-from driveline.schema import CAPACITY, DATE, FAILURE, KEY, MODEL
+from driveline.schema import DATE, KEY
 from driveline.sources import snapshots as snap
 from driveline.plans.snapshots import read_compacted
 from driveline.session import checkpoint_dir
 from driveline.sources import stores
 from driveline.streaming import history as hs
+from driveline.streaming.episode_state import CHANGES, current_episodes, episode_changes
 
 FILES_PER_TRIGGER = 8
+#: How long a row waits for the listing of its file, or a listing for rows.
+WAIT = "60 days"
+#: Join keys over which the rows of one file are spread.
+SPREAD = 8
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def snapshot_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_trigger: int) -> DataFrame:
@@ -31,17 +36,37 @@ def snapshot_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
 
 
-def run_available(stream: DataFrame, handler, checkpoint_location: str) -> None:
+def listed_rows(rows: DataFrame, listing: DataFrame, smart: list[str], root: str = "fleet/", wait: str = WAIT) -> DataFrame:
+    """Rows of accepted files, from a stream of rows and a stream of the list of files.
+
+    Whichever comes first, a row or the listing of its file, waits for the other
+    in the state store, for up to ``wait`` by the times of loading and of
+    listing; each row comes out once. A file's rows are spread over several
+    join keys, so one day's file isn't joined by a single task.
+    """
+    files = snap.accepted_files(listing.withWatermark(snap.MODIFIED_AT, wait), smart, root)
+    files = files.withColumnRenamed(snap.FILE_PATH, "_path").withColumn("_spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    spread = F.pmod(F.xxhash64(KEY), F.lit(SPREAD)).cast("int")
+    rows = rows.withWatermark(snap.LOADED_AT, wait).withColumn("_place", spread)
+    near = F.expr(f"{snap.LOADED_AT} BETWEEN {snap.MODIFIED_AT} - INTERVAL {wait} AND {snap.MODIFIED_AT} + INTERVAL {wait}")
+    same = (F.col(snap.FILE_PATH) == F.col("_path")) & (F.col("_place") == F.col("_spread"))
+    return snap.bind_by_header(rows.join(files, same & near), smart)
+
+
+def bound_rows(rows: DataFrame, day_files: DataFrame, smart: list[str], root: str = "fleet/") -> DataFrame:
+    """Rows of accepted files, values bound by header; ``day_files`` is a table, or a stream that may run ahead or behind."""
+    return listed_rows(rows, day_files, smart, root) if day_files.isStreaming else snap.raw_snapshot_rows(rows, day_files, smart, root)
+
+
+def run_to_end(spark: SparkSession, writer, checkpoint_location: str) -> None:
     """Process every file available now in batches, then stop; resumable from the checkpoint."""
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint_location)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKS_DB)  # keeps state on disk; the session's own choice is restored
+    try:
+        query = writer.option("checkpointLocation", checkpoint_location).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
 
 
 class SnapshotBatches:
@@ -59,8 +84,13 @@ class SnapshotBatches:
         self._has_history: bool | None = None
 
     def rows(self, batch: DataFrame) -> DataFrame:
-        raw = snap.raw_snapshot_rows(batch, self.day_files, self.smart, self.root)
-        return snap.latest_per_disk_day(raw, self.smart)
+        return snap.latest_per_disk_day(batch, self.smart)
+
+    def run(self, landing_dir: str, files_per_trigger: int, handler, checkpoint_location: str) -> None:
+        """Hand every micro-batch of accepted rows to ``handler``."""
+        stream = snapshot_stream(self.spark, landing_dir, batch_schema(self.spark, landing_dir), files_per_trigger)
+        rows = bound_rows(stream, self.day_files, self.smart, self.root)
+        run_to_end(self.spark, rows.writeStream.foreachBatch(handler), checkpoint_location)
 
     def days(self, rows: DataFrame) -> list:
         # distinct days of one batch: bounded by the span of days
@@ -133,7 +163,7 @@ def compact_stream(
             )
         rows.unpersist()
 
-    run_available(snapshot_stream(spark, landing_dir, batch_schema(spark, landing_dir), files_per_trigger), handle, checkpoint_location)
+    b.run(landing_dir, files_per_trigger, handle, checkpoint_location)
     return read_compacted(spark, table_path, smart)
 
 
@@ -167,7 +197,7 @@ def appearance_counts_stream(
             b.record(rows, batch_id)
         rows.unpersist()
 
-    run_available(snapshot_stream(spark, landing_dir, batch_schema(spark, landing_dir), files_per_trigger), handle, checkpoint_location)
+    b.run(landing_dir, files_per_trigger, handle, checkpoint_location)
     return stores.read_latest(spark, counts).select(KEY, "cost_failure")
 
 
@@ -205,109 +235,27 @@ def disk_state_stream(
             b.write_version(_checkpointed(state), states, batch_id)
         rows.unpersist()
 
-    run_available(snapshot_stream(spark, landing_dir, batch_schema(spark, landing_dir), files_per_trigger), handle, checkpoint_location)
+    b.run(landing_dir, files_per_trigger, handle, checkpoint_location)
     return lt.training_table(stores.read_latest(spark, states), smart)
 
 
-def _episode_state(rows: DataFrame) -> DataFrame:
-    """Per disk: last day seen and the start of the episode still open (null if none).
-
-    The open episode starts at the first healthy row after the disk's last
-    failure row; the window and the grouping share one shuffle on the key.
-    """
-    failed = failure_flag(FAILURE)
-    last_fail = F.max(F.when(failed, F.col(DATE))).over(Window.partitionBy(KEY))
-    t = rows.select(KEY, DATE, failed.alias("_failed"), last_fail.alias("_last_fail"))
-    after = ~F.col("_failed") & (F.col("_last_fail").isNull() | (F.col(DATE) > F.col("_last_fail")))
-    return t.groupBy(KEY).agg(F.max(DATE).alias("last_date"), F.min(F.when(after, F.col(DATE))).alias("open_start"))
-
-
 def failure_episodes_stream(
     spark: SparkSession,
     landing_dir: str,
     day_files: DataFrame,
-    smart: list[str],
     state_dir: str,
     checkpoint_location: str,
     files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Emit episodes as failure rows arrive; returns the episode log the stream keeps.
-
-    Per disk the stream holds the last day seen and the start of the open
-    episode. A disk whose new rows all follow its last day continues from that
-    state alone (the open start acts as one healthy row). A disk hit by a late
-    day or a replaced row is recomputed from its last logged failure before the
-    earliest affected day, and its later episodes in the log are replaced, so
-    every episode ends up in the log exactly once.
-    """
-    b = SnapshotBatches(spark, day_files, smart, state_dir)
-    states, logs = state_dir + "/episode_state", state_dir + "/episode_log"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = b.rows(batch).cache()
-        days = b.days(rows)
-        if days:
-            fresh, replaced = hs.classify(rows, b.earlier_rows(batch_id, days), smart)
-            b.record(rows, batch_id)
-            prev_state = b.previous_version(states, batch_id)
-            prev_log = b.previous_version(logs, batch_id)
-            first_new = fresh.groupBy(KEY).agg(F.min(DATE).alias("_first_new"))
-            if prev_state is not None:
-                first_new = first_new.join(prev_state.select(KEY, "last_date", "open_start"), KEY, "left")
-            else:
-                first_new = first_new.withColumn("last_date", F.lit(None).cast("date")).withColumn(
-                    "open_start", F.lit(None).cast("date")
-                )
-            late_days = first_new.where(F.col("_first_new") <= F.col("last_date")).select(
-                KEY, F.col("_first_new").alias("_since")
-            ).unionByName(replaced.groupBy(KEY).agg(F.min(DATE).alias("_since")))
-            late_days = late_days.groupBy(KEY).agg(F.min("_since").alias("_since"))
-            # a late disk restarts from its last logged failure before its earliest late day: the
-            # episode state machine resets after every failure, so earlier episodes stay as logged
-            if prev_log is not None:
-                cuts = late_days.join(prev_log.select(KEY, "failure_date"), KEY, "left").groupBy(KEY).agg(
-                    F.max(F.when(F.col("failure_date") < F.col("_since"), F.col("failure_date"))).alias("_cut")
-                )
-            else:
-                cuts = late_days.select(KEY, F.lit(None).cast("date").alias("_cut"))
-            late = cuts.cache()
-            in_order = first_new.join(late, KEY, "left_anti")
-            carried = in_order.where(F.col("open_start").isNotNull()).select(
-                KEY, F.col("open_start").alias(DATE), F.lit(None).cast("string").alias(MODEL),
-                F.lit(None).cast("bigint").alias(CAPACITY), F.lit(0).alias(FAILURE),
-            )
-            seq = fresh.join(in_order.select(KEY), KEY, "left_semi").select(*carried.columns).unionByName(carried)
-            new_eps = ep.failure_episodes(seq)
-            redo_rows = None
-            if late.limit(1).count():
-                bound = late.agg(F.min("_cut"), F.count(F.when(F.col("_cut").isNull(), 1))).first()
-                after = bound[0] if bound[1] == 0 else None
-                redo_rows = (
-                    hs.current_rows(spark, b.history, batch_id, smart, after=after)
-                    .join(late, KEY)
-                    .where(F.col("_cut").isNull() | (F.col(DATE) > F.col("_cut")))
-                    .drop("_cut")
-                )
-            touched = in_order.select(KEY).unionByName(late.select(KEY))
-            state_parts = [_episode_state(seq)]
-            log_parts = [new_eps]
-            if redo_rows is not None:
-                state_parts.append(_episode_state(redo_rows))
-                log_parts.append(ep.failure_episodes(redo_rows))
-            state = state_parts[0] if len(state_parts) == 1 else state_parts[0].unionByName(state_parts[1])
-            if prev_state is not None:
-                state = prev_state.join(touched, KEY, "left_anti").unionByName(state)
-            log = log_parts[0] if len(log_parts) == 1 else log_parts[0].unionByName(log_parts[1])
-            if prev_log is not None:
-                marks = late.select(KEY, "_cut", F.lit(True).alias("_late"))
-                kept = prev_log.join(marks, KEY, "left").where(
-                    F.col("_late").isNull() | (F.col("failure_date") <= F.col("_cut"))
-                ).select(*prev_log.columns)
-                log = kept.unionByName(log)
-            b.write_version(_checkpointed(state), states, batch_id)
-            b.write_version(_checkpointed(log), logs, batch_id)
-            late.unpersist()
-        rows.unpersist()
+    """Emit episodes as failure rows arrive; returns the episodes as of all rows seen.
 
-    run_available(snapshot_stream(spark, landing_dir, batch_schema(spark, landing_dir), files_per_trigger), handle, checkpoint_location)
-    return stores.read_latest(spark, logs).select(KEY, MODEL, "start_date", "failure_date")
+    Each disk's days lie in the query's own state store, so a batch touches only
+    the disks that it brings. What it emits is appended to a log of changes: a
+    late or replaced day that alters an earlier episode adds a correction. The
+    log's file sink and the checkpoint make every change appear in it once.
+    """
+    log = state_dir + "/episode_changes"
+    rows = snapshot_stream(spark, landing_dir, batch_schema(spark, landing_dir), files_per_trigger)
+    changes = episode_changes(bound_rows(rows, day_files, []))
+    run_to_end(spark, changes.writeStream.format("parquet").option("path", log), checkpoint_location)
+    return current_episodes(spark.read.schema(CHANGES).parquet(log))

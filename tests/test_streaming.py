@@ -77,7 +77,7 @@ def test_stream_disk_state_equals_batch_after_restart(spark, scratch):
 
 def test_stream_episodes_equal_batch_after_restart(spark, scratch):
     def runner(spark, glob, day_files, smart, state, ckpt):
-        return ss.failure_episodes_stream(spark, glob, day_files, smart, state, ckpt, files_per_trigger=2)
+        return ss.failure_episodes_stream(spark, glob, day_files, state, ckpt, files_per_trigger=2)
 
     def batch(drive_days, day_files, smart):
         return ep.failure_episodes(snapshot_rows_internal(drive_days, day_files)[0])
@@ -106,3 +106,31 @@ def test_stream_compaction_equals_batch(spark, scratch):
         return read_snapshot_tree(drive_days, day_files).drop("file_path")
 
     _run_all(spark, scratch, runner, batch, split=False)
+
+
+def test_rows_count_once_however_late_their_file_is_listed(spark, scratch):
+    """Most files are listed batches before or after their rows arrive, and the streams stop in between."""
+    drive_days, day_files = _fleet(spark, seed=5)
+    landing, lists = scratch + "/landing", scratch + "/lists"
+    order = [r.file_path for r in day_files.orderBy("modified_at").collect()]
+    base = time.time() - 5000
+
+    def list_files(paths):
+        for path in paths:
+            k = order.index(path)
+            day_files.where(day_files.file_path == path).coalesce(1).write.parquet(f"{lists}/k={k:04d}")
+            for f in os.listdir(f"{lists}/k={k:04d}"):
+                os.utime(f"{lists}/k={k:04d}/{f}", (base + k, base + k))
+
+    smart = header_smart_columns(day_files, drive_days)
+    listing = spark.readStream.schema(DAY_FILES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(lists + "/k=*")
+    for rows_until, files_until in ((4, 1), (6, 9), (None, None)):
+        done_rows = len(os.listdir(landing)) if os.path.exists(landing) else 0
+        done_files = len(os.listdir(lists)) if os.path.exists(lists) else 0
+        _land(spark, drive_days, landing, first=done_rows, last=rows_until)
+        list_files(order[done_files:files_until])
+        episodes = ss.failure_episodes_stream(spark, landing + "/arrival=*", listing, scratch + "/e", scratch + "/ec", files_per_trigger=2)
+        counts = ss.appearance_counts_stream(spark, landing + "/arrival=*", listing, smart, scratch + "/c", scratch + "/cc", files_per_trigger=3)
+    rows = snapshot_rows_internal(drive_days, day_files)[0]
+    assert bag_of(episodes.collect()) == bag_of(ep.failure_episodes(rows).collect())
+    assert bag_of(counts.collect()) == bag_of(rows.groupBy("serial_number").count().collect())
