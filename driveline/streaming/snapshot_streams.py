@@ -9,12 +9,16 @@ all keyed by batch id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driveline.operators import lifetime as lt
-from driveline.schema import DATE, KEY
+from driveline.models.regression import PREDICTION
+from driveline.schema import CAPACITY, DATE, FAILURE, KEY, MODEL
 from driveline.sources import snapshots as snap
 from driveline.plans.snapshots import read_compacted
 from driveline.session import checkpoint_dir
@@ -134,6 +138,12 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_days(rows: DataFrame, table_path: str) -> None:
+    """Replace the days of a date-partitioned table that ``rows`` hold, each by its whole content."""
+    ordered = rows.repartitionByRange(DATE, KEY).write.mode("overwrite")
+    ordered.option("partitionOverwriteMode", "dynamic").partitionBy(DATE).parquet(table_path)
+
+
 def compact_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -143,8 +153,13 @@ def compact_stream(
     table_path: str,
     checkpoint_location: str,
     files_per_trigger: int = FILES_PER_TRIGGER,
+    write: Callable[[DataFrame, str], None] = write_days,
 ) -> DataFrame:
-    """Keep a date-partitioned snapshot table current: each batch rewrites only the days it carries."""
+    """Keep a date-partitioned snapshot table current: each batch rewrites only the days it carries.
+
+    ``write`` may break off anywhere: the batch is replayed from the history and
+    replaces whatever it left.
+    """
     b = SnapshotBatches(spark, day_files, smart, state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -156,11 +171,7 @@ def compact_stream(
             merged = hs.current_rows(spark, b.history, batch_id, smart, days).select(
                 *snap.public_columns(smart), *lineage
             )
-            merged = snap.name_flags(merged, smart)
-            (
-                merged.repartitionByRange(DATE, KEY).write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic").partitionBy(DATE).parquet(table_path)
-            )
+            write(snap.name_flags(merged, smart), table_path)
         rows.unpersist()
 
     b.run(landing_dir, files_per_trigger, handle, checkpoint_location)
@@ -259,3 +270,35 @@ def failure_episodes_stream(
     changes = episode_changes(bound_rows(rows, day_files, []))
     run_to_end(spark, changes.writeStream.format("parquet").option("path", log), checkpoint_location)
     return current_episodes(spark.read.schema(CHANGES).parquet(log))
+
+
+def predictions_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    day_files: DataFrame,
+    smart: list[str],
+    model: PipelineModel,
+    state_dir: str,
+    checkpoint_location: str,
+    files_per_trigger: int = FILES_PER_TRIGGER,
+) -> DataFrame:
+    """Score each disk's newest row as it arrives; returns the latest prediction of every disk.
+
+    A batch scores one row per disk that it brings and adds the scores under its
+    own id. The newest day counts, and of its deliveries the latest, so late
+    older days and replayed batches change nothing.
+    """
+    b = SnapshotBatches(spark, day_files, smart, state_dir)
+    version = [DATE, snap.LOADED_AT, snap.FILE_PATH, MODEL, CAPACITY, FAILURE, *smart]
+    scores = state_dir + "/scores"
+
+    def newest(rows: DataFrame, *more: str) -> DataFrame:
+        return rows.groupBy(KEY).agg(F.max(F.struct(*version, *more)).alias("_newest")).select(KEY, "_newest.*")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        scored = model.transform(newest(batch)).select(KEY, *version, F.col(PREDICTION).cast("double").alias("predicted_days_to_failure"))
+        scored.write.mode("overwrite").parquet(f"{scores}/batch={batch_id}")
+
+    b.run(landing_dir, files_per_trigger, handle, checkpoint_location)
+    latest = newest(spark.read.parquet(scores), "predicted_days_to_failure")
+    return latest.select(KEY, DATE, MODEL, CAPACITY, "predicted_days_to_failure")
