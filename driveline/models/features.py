@@ -89,10 +89,3 @@ def category_slots(fitted: PipelineModel) -> int:
         if hasattr(stage, "labelsArray"):
             return max((len(labels) + 1 for labels in stage.labelsArray), default=2)
     return 2
-
-
-def encoded_columns(df: DataFrame) -> list[str]:
-    """Columns an encoder adds, to drop them from a scored table."""
-    return [c for c in df.columns if c.startswith(("_cat_", "_idx_", "_num_", "_imp_", "_oh_"))] + [
-        c for c in (TREE_FEATURES, LINEAR_FEATURES) if c in df.columns
-    ]

@@ -14,6 +14,7 @@ from typing import Callable
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 
 from driveline.models.features import LINEAR_FEATURES, TREE_FEATURES
+from driveline.models.trees import ExtraTrees
 
 SEED = 42
 
@@ -60,17 +61,10 @@ def random_forest(name: str = "random_forest", trees: int = 40, depth: int = 8)
 
 
 def extra_trees(name: str = "extra_trees", trees: int = 40, depth: int = 8) -> Learner:
-    """Trees without bootstrap, each split drawn from a random third of the features over coarse bins.
-
-    MLlib has no random-threshold splits; few candidate bins and feature
-    subsampling give the same kind of decorrelated, low-variance trees.
-    """
+    """Trees without bootstrap that split random thirds of the features at random points."""
 
     def build(category_slots: int = 2, **kw):
-        return RandomForestRegressor(
-            numTrees=trees, maxDepth=depth, bootstrap=False, featureSubsetStrategy="onethird",
-            maxBins=max(16, category_slots), seed=SEED, **kw,
-        )
+        return ExtraTrees(trees, depth, max(16, category_slots), SEED, **kw)
 
     return Learner(name, "extra_trees", TREE_FEATURES, build)
 

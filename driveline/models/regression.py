@@ -17,12 +17,13 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driveline.models.features import FeatureSpec, category_slots, encoded_columns, encoder, feature_spec
+from driveline.models.features import FeatureSpec, category_slots, encoder, feature_spec
 from driveline.models.learners import Learner, default_candidates
 from driveline.operators.prepare import train_test_split
 from driveline.schema import CAPACITY, KEY, LABEL, MODEL
 
 PREDICTION = "prediction"
+RAW_PREDICTION = "_raw_prediction"
 PARALLEL_FITS = 4
 
 
@@ -65,21 +66,14 @@ def fit_learner(
     center = median_of(fit_rows, label)
     spread = float(fit_rows.agg(F.avg(F.abs(F.col(label) - F.lit(center)))).first()[0]) or 1.0
     scaled = encoded.withColumn("_label_scaled", (F.col(label) - F.lit(center)) / F.lit(spread))
-    kw.update(labelCol="_label_scaled", predictionCol="_raw_prediction")
+    kw.update(labelCol="_label_scaled", predictionCol=RAW_PREDICTION)
     model = learner.build(category_slots=slots, **kw).fit(scaled)
-    back = SQLTransformer(
-        statement=f"SELECT *, _raw_prediction * {spread!r} + {center!r} AS `{prediction}` FROM __THIS__"
-    )
-    return [model, back]
-
+    return [model, days_again(center, spread, prediction)]
 
-def label_scale(stages: list) -> tuple[float, float]:
-    """(center, spread) of a scaled-label fit, read back from its output stage."""
-    import re
 
-    statement = stages[-1].getStatement()
-    spread, center = re.search(r"_raw_prediction \* (\S+) \+ (\S+) AS", statement).groups()
-    return float(center), float(spread)
+def days_again(center: float, spread: float, prediction: str = PREDICTION) -> SQLTransformer:
+    """The stage that turns predictions of a centred and scaled label back into days."""
+    return SQLTransformer(statement=f"SELECT *, {RAW_PREDICTION} * {spread!r} + {center!r} AS `{prediction}` FROM __THIS__")
 
 
 def apply_stages(stages: list, df: DataFrame) -> DataFrame:
@@ -203,7 +197,3 @@ def predict_disks(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select(
         KEY, MODEL, CAPACITY, F.col(PREDICTION).cast("double").alias("predicted_days_to_failure")
     )
-
-
-def strip_encoding(df: DataFrame) -> DataFrame:
-    return df.drop(*encoded_columns(df))

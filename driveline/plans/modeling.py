@@ -9,6 +9,7 @@ remaining; they are not clamped and may be negative.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from driveline.models import learners as lrn
 from driveline.models import regression as rg
 from driveline.models.features import TREE_FEATURES, category_slots, encoder, feature_spec
+from driveline.models.trees import boost_from_median
 from driveline.functions import failure_flag
 from driveline.operators import forecast as fc
 from driveline.operators.prepare import prepare_training_rows, train_test_split
@@ -26,6 +28,7 @@ from driveline.plans.training import build_training_table
 from driveline.schema import DATE, FAILURE, KEY, LABEL
 from driveline.session import new_run_dir, stable_dir
 from driveline.sources import stores
+from driveline.sources.csv_days import read_csv_table
 from driveline.sources.tables import load
 
 
@@ -88,18 +91,28 @@ def predict_and_forecast_job(
     return forecast
 
 
-def fit_predict_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train on the training table, score the holdout disks, return the forecast; all outputs written."""
-    out_dir = out_dir or new_run_dir(spark, "fit_predict")
-    result = rg.fit_lifetime_model(load(spark, tables_dir, "training_disks"), out_dir + "/model")
+def fit_predict(training: DataFrame, disks: DataFrame, out_dir: str) -> DataFrame:
+    """Train on ``training``, score ``disks`` and return the fleet forecast; model, ranking, scores and forecast are
+    written under ``out_dir``."""
+    result = rg.fit_lifetime_model(training, out_dir + "/model")
     result.leaderboard.write.mode("overwrite").parquet(out_dir + "/leaderboard")
-    holdout = load(spark, tables_dir, "holdout_disks")
-    rg.predict_disks(result.best, holdout).write.mode("overwrite").parquet(out_dir + "/disk_predictions")
-    forecast = fc.fleet_forecast(spark.read.parquet(out_dir + "/disk_predictions"))
+    rg.predict_disks(result.best, disks).write.mode("overwrite").parquet(out_dir + "/disk_predictions")
+    forecast = fc.fleet_forecast(training.sparkSession.read.parquet(out_dir + "/disk_predictions"))
     write_forecast(forecast, out_dir + "/fleet_forecast")
     return forecast
 
 
+def fit_predict_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train on the training table, score the holdout disks, return the forecast; all outputs written."""
+    training, holdout = (load(spark, tables_dir, name) for name in ("training_disks", "holdout_disks"))
+    return fit_predict(training, holdout, out_dir or new_run_dir(spark, "fit_predict"))
+
+
+def fit_predict_csv(spark: SparkSession, training_csv: str, disks_csv: str, out_dir: str) -> DataFrame:
+    """:func:`fit_predict` for a training table and disks exported as CSV files with a header."""
+    return fit_predict(read_csv_table(spark, training_csv), read_csv_table(spark, disks_csv), out_dir)
+
+
 def _split(spark: SparkSession, tables_dir: str, test_fraction: float = 0.2, seed: int = 42):
     table = load(spark, tables_dir, "training_disks")
     labeled = train_test_split(table.where(F.col(LABEL).isNotNull()), test_fraction, seed)
@@ -165,18 +178,9 @@ def backtest(rows: DataFrame, smart: list[str], out_dir: str, days: int = 90) ->
 def backtest_lifetime_model_job(spark: SparkSession, tables_dir: str, days: int = 90, out_dir: str | None = None) -> DataFrame:
     """Train on the fleet as known ``days`` ago and compare its scores with the failures that followed."""
     rows, smart = snapshot_rows_and_columns(spark, tables_dir)
-    return backtest(rows, smart, out_dir or new_run_dir(spark, "backtest"), days)
-
-
-def patience_stop(errors: list[float], patience: int) -> int:
-    """Rounds to keep: the best round seen before ``patience`` rounds pass without improvement."""
-    best, best_err = 0, float("inf")
-    for i, err in enumerate(errors):
-        if err < best_err:
-            best, best_err = i, err
-        elif i - best >= patience:
-            break
-    return best + 1
+    out_dir = out_dir or new_run_dir(spark, "backtest")
+    rows.write.parquet(f"{out_dir}/snapshots")  # read several times from here on
+    return backtest(spark.read.parquet(f"{out_dir}/snapshots"), smart, out_dir, days)
 
 
 def fit_boosted_trees_job(
@@ -188,38 +192,28 @@ def fit_boosted_trees_job(
     patience: int = 50,
     model_path: str | None = None,
 ) -> DataFrame:
-    """Absolute-loss boosted trees, stopped early on the 80/20 split's test side.
+    """Absolute-loss boosted trees from the median on, stopped early on the 80/20 split's test side.
 
-    All ``rounds`` are boosted once; the validation error after every round
-    (``evaluateEachIteration``) then picks the best round before ``patience``
-    rounds pass without improvement, and the model is refitted with that many
-    rounds. Boosting with a fixed seed and no subsampling repeats its first
-    rounds exactly, so the refit equals the stopped model.
+    The label is centred on its median and scaled by its mean deviation, so that
+    a step of ``rate`` is a tenth of the usual distance to the median.
     """
-    from pyspark.ml import PipelineModel
-
     table, train, test = _split(spark, tables_dir)
     enc = encoder(feature_spec(table)).fit(train)
-    train_enc, test_enc = enc.transform(train).cache(), enc.transform(test).cache()
-    slots = category_slots(enc)
-    full = lrn.boosted("boosted_absolute", rounds=rounds, depth=depth, rate=rate, loss="absolute")
-    stages = rg.fit_learner(full, train_enc, slots)
-    center, spread = rg.label_scale(stages)
-    scaled_test = test_enc.withColumn("_label_scaled", (F.col(LABEL) - F.lit(center)) / F.lit(spread))
-    errors = stages[0].evaluateEachIteration(scaled_test, "absolute")
-    used = patience_stop(list(errors), patience)
-    if used < rounds:
-        stages = rg.fit_learner(
-            lrn.boosted("boosted_absolute", rounds=used, depth=depth, rate=rate, loss="absolute"), train_enc, slots
-        )
+    center, baseline = rg.median_of(train, LABEL), rg.constant_mae(test, rg.median_of(train, LABEL))
+    spread = rg.constant_mae(train, center) or 1.0
+    scaled = ((F.col(LABEL) - F.lit(center)) / F.lit(spread)).alias("_label_scaled")
+    train_enc, test_enc = (enc.transform(x).select("*", scaled).cache() for x in (train, test))
+    model, _ = boost_from_median(
+        train_enc, test_enc, TREE_FEATURES, "_label_scaled", rounds, rate, depth, patience, max(32, category_slots(enc)), lrn.SEED
+    )
+    stages = [model.setFeaturesCol(TREE_FEATURES).setPredictionCol(rg.RAW_PREDICTION), rg.days_again(center, spread)]
     train_m = rg.regression_metrics(rg.apply_stages(stages, train_enc))
     val_m = rg.regression_metrics(rg.apply_stages(stages, test_enc))
-    baseline = rg.constant_mae(test, rg.median_of(train, LABEL))
     rg.save_model(PipelineModel(stages=list(enc.stages) + stages), model_path or new_run_dir(spark, "boosted_trees"))
     train_enc.unpersist()
     test_enc.unpersist()
     return spark.createDataFrame(
-        [(int(stages[0].getNumTrees), train_m["mae"], val_m["mae"], baseline)],
+        [(int(model.getNumTrees), train_m["mae"], val_m["mae"], baseline)],
         "rounds_used INT, train_mae DOUBLE, val_mae DOUBLE, baseline_mae DOUBLE",
     )
 
@@ -251,8 +245,6 @@ def fit_model_families_job(spark: SparkSession, tables_dir: str, models_dir: str
     train_enc, val_enc = enc.transform(train).cache(), enc.transform(val).cache()
     fitted = rg.fit_candidates(train_enc, val_enc, lrn.family_candidates(), category_slots(enc), "rmse")
     models_dir = models_dir or new_run_dir(spark, "model_families")
-    from pyspark.ml import PipelineModel
-
     for f in fitted:
         rg.save_model(PipelineModel(stages=list(enc.stages) + f.stages), f"{models_dir}/{f.learner.name}")
     train_enc.unpersist()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driveline.operators.category_codes import balanced_rows, encode_by_label, label_means
 from driveline.operators import prepare as pr
 from driveline.plans.sql_snapshots import SMART_COLUMNS
+from driveline.session import new_run_dir
 from driveline.sources.tables import load
 
 _PROFILED = [("model", False), ("capacity_bytes", False), ("hard_live_cost", False)] + [
@@ -54,3 +56,17 @@ def train_test_split_job(spark: SparkSession, tables_dir: str, test_fraction: fl
     """Seeded 80/20 split of the training table by serial number."""
     table = load(spark, tables_dir, "training_disks")
     return pr.train_test_split(table, test_fraction, seed).select("serial_number", "split")
+
+
+def encode_models_by_label_job(spark: SparkSession, tables_dir: str, means_path: str | None = None) -> DataFrame:
+    """Each labelled training row with its model as the mean lifetime of earlier rows; the means over all rows are stored."""
+    table = load(spark, tables_dir, "training_disks")
+    label_means(table).write.mode("overwrite").parquet(means_path or new_run_dir(spark, "model_label_means"))
+    return encode_by_label(table)
+
+
+def balanced_training_table_job(spark: SparkSession, tables_dir: str, ratio: float = 1.0, out_path: str | None = None) -> DataFrame:
+    """The training table with at most ``ratio`` long-lived disks for each other one; written and read back."""
+    out_path = out_path or new_run_dir(spark, "balanced_training_table")
+    balanced_rows(load(spark, tables_dir, "training_disks"), ratio).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)

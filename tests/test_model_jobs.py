@@ -100,3 +100,12 @@ def test_experiment_fills_the_template(spark, mid_tables, scratch):
     assert {r.level for r in board} == {1, 2, 3}
     std = load(spark, mid_tables, "training_disks").agg(F.stddev("hard_live_cost")).first()[0]
     assert min(r.oof_rmse for r in board) < std
+
+
+def test_csv_tables_give_the_forecast_of_their_parquet_twins(spark, small_tables, scratch):
+    for name in ("training_disks", "holdout_disks"):
+        write_csv_table(load(spark, small_tables, name), f"{scratch}/{name}")
+    modeling.fit_predict_csv(spark, f"{scratch}/training_disks", f"{scratch}/holdout_disks", scratch + "/a")
+    modeling.fit_predict_job(spark, small_tables, scratch + "/b")
+    a, b = (spark.read.parquet(f"{scratch}/{x}/disk_predictions") for x in "ab")
+    assert a.count() == b.count() > 0 and bag_of(a.select("serial_number", "model").collect()) == bag_of(b.select("serial_number", "model").collect())

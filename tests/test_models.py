@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +7,8 @@ from pyspark.sql import functions as F
 from driveline.models import ensemble as en
 from driveline.models import learners as lrn
 from driveline.models import regression as rg
-from driveline.models.features import category_slots, encoder, feature_spec
+from driveline.models.features import TREE_FEATURES, category_slots, encoder, feature_spec
+from driveline.models.trees import boost_from_median
 from driveline.operators.prepare import train_test_split
 
 SCHEMA = (
@@ -115,12 +117,39 @@ def test_metrics_laws(spark):
     assert m["rows"] == 3 and abs(m["mae"] - 7 / 3) < 1e-12 and m["rmse"] >= m["mae"]
 
 
-def test_patience_stop():
-    from driveline.plans.modeling import patience_stop
-
-    assert patience_stop([5, 4, 3, 3.5, 3.6, 3.7], 2) == 3
-    assert patience_stop([5, 4, 3, 2, 1], 50) == 5
-    assert patience_stop([1, 2, 3, 4], 50) == 1
+def planted_features(spark, seed=1):
+    table = planted(spark, seed=seed).where("hard_live_cost IS NOT NULL")
+    enc = encoder(feature_spec(table)).fit(table)
+    return enc.transform(table)
+
+
+def _splits(tree, feature):
+    """Thresholds at which a tree splits ``feature``."""
+    return set(re.findall(rf"feature {feature} <= (\S+?)\)", tree.toDebugString))
+
+
+def test_extra_trees_split_at_random_points(spark):
+    rows = planted_features(spark)
+    (model,) = rg.fit_learner(lrn.extra_trees(trees=10, depth=6), rows, 4)
+    first, second = ({s for f in range(2, 5) for s in _splits(t, f)} for t in (model.trees[0], model.trees[-1]))
+    assert first and second and first != second
+    assert model.getNumTrees == 10
+    scored = rg.regression_metrics(model.transform(rows))
+    assert scored["mae"] < 0.5 * rg.constant_mae(rows, rg.median_of(rows, "hard_live_cost"))
+
+
+def test_boosting_from_the_median_stops_after_rounds_without_gain(spark):
+    rows, held_out = planted_features(spark), planted_features(spark, seed=2)
+    center = rg.median_of(rows, "hard_live_cost")
+    scaled = [x.withColumn("y", (F.col("hard_live_cost") - center) / 500) for x in (rows, held_out)]
+    model, errors = boost_from_median(*scaled, TREE_FEATURES, "y", 12, 0.5, 4, 3, 32, 1)
+    used, start = model.getNumTrees, scaled[1].agg(F.avg(F.abs("y"))).first()[0]
+    assert used > 2 and min(errors) == errors[used - 1] < 0.7 * start and len(errors) <= min(12, used + 3)
+    assert list(model.treeWeights) == [0.5] * used
+    again = model.setFeaturesCol(TREE_FEATURES).transform(scaled[1]).agg(F.avg(F.abs(F.col("y") - F.col("prediction")))).first()[0]
+    assert again == pytest.approx(errors[used - 1])
+    noise, _ = boost_from_median(scaled[0].withColumn("y", F.rand(1) - 0.5), scaled[1].withColumn("y", F.rand(2) - 0.5), TREE_FEATURES, "y", 12, 0.5, 4, 2, 32, 1)
+    assert noise.getNumTrees < 10
 
 
 def test_time_budget_keeps_one_candidate(spark):
