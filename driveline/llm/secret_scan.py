@@ -113,7 +113,9 @@ def scan_secrets(docs: DataFrame, labelled_docs: DataFrame, path: str = "source"
     have no candidates; repeated rows give their findings again; an empty table
     gives an empty one.
     """
-    found = candidates(docs, path)
+    found = written(candidates(docs, path), "secret_candidates")
+    if found.isEmpty():
+        return found.select("doc_id", "word", "place", "value", F.lit(0.0).alias("probability"), F.lit(False).alias("is_secret"))
     examples = candidates(labelled_docs.withColumn("doc_id", F.struct(F.col("doc_id"), F.col("secret"))), path)
     known = dictionary(docs, found.select("value").unionByName(examples.select("value")))
     training = described(examples, known).withColumn("label", F.col("doc_id.secret").cast("double"))

@@ -174,10 +174,14 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int =
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: that with the smallest doc_id."""
+    """``docs`` with one document of each group of near duplicates: that with the smallest doc_id, nulls last.
+
+    Null, empty and blank texts are one group. Repeated rows leave one; other
+    columns may have any name; an empty table gives an empty one.
+    """
     kept = grouped(docs)[1].select("first.key1", "first.key2").distinct()
-    keyed = docs.select("*", *row_keys())
-    return keyed.join(kept, ["key1", "key2"]).dropDuplicates(["key1", "key2"]).select(*docs.columns)
+    keyed = docs.select(F.struct("*").alias("row"), *row_keys())
+    return keyed.join(kept, ["key1", "key2"]).dropDuplicates(["key1", "key2"]).select("row.*")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -120,8 +120,8 @@ def test_near_duplicates_equal_plain_groups(spark):
             first[head[p]].append(r.doc_id)
     want = Counter((r.doc_id, f"{p:016x}", min(first.get(head[p], [None]))) for r, p in zip(rows, prints, strict=True))
     assert Counter(map(tuple, simhash.near_duplicates(docs).collect())) == want
-    kept = simhash.keep_one(docs)
-    assert kept.columns == docs.columns
+    kept = simhash.keep_one(docs.withColumnsRenamed({"size": "key1", "verdict": "row"}))
+    assert kept.columns == ["doc_id", "text", "source", "key1", "row"]
     unnamed = len({head[p] for p in prints}) - len(first)
     assert sorted(r.doc_id or -1 for r in kept.collect()) == sorted([-1] * unnamed + [min(x) or -1 for x in first.values()])
 
