@@ -85,8 +85,3 @@ def train_test_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42,
     """Rows with ``split`` 'train' or 'test', decided by key and seed: stable for any partitioning."""
     side = F.when(hash_fraction(key, seed) < F.lit(float(test_fraction)), F.lit("test")).otherwise(F.lit("train"))
     return df.withColumn("split", side)
-
-
-def fold_of(key: str, folds: int, seed: int):
-    """Fold number 0..folds-1 decided by ``key`` and ``seed``; folds are near-equal in size."""
-    return F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(folds)).cast("int")
