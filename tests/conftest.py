@@ -15,6 +15,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[4]")
         .appName("driveline-tests")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -27,6 +28,13 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="module", autouse=True)
+def no_old_caches(spark):
+    """Tables that one module cached take no memory from the next."""
+    yield
+    spark.catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
