@@ -37,7 +37,7 @@ def column_type(name: str) -> str:
         return "date"
     if name == "failure":
         return "int"
-    if name == "capacity_bytes" or (name.startswith("smart_") and name.endswith("_raw")):
+    if name in ("capacity_bytes", "hard_live_cost", "row_id") or (name.startswith("smart_") and name.endswith("_raw")):
         return "bigint"
     if name.startswith("smart_") and name.endswith("_normalized"):
         return "double"
