@@ -86,8 +86,8 @@ def slot_schedule(targets: DataFrame, slots: int, block: int) -> DataFrame:
     ranked = written(ranked.select("source", "block", "slot", "_blocks"), "mix_slots")
     given = ranked.groupBy("source").agg(F.count(F.lit(1)).alias("_given")).withColumnRenamed("source", "_source")
     short = bounds.join(given, F.col("source").eqNullSafe(F.col("_source")), "left").withColumn("_given", F.coalesce("_given", F.lit(0)))
-    closing = short.where("_given < _blocks").select("source", F.explode(F.sequence(F.col("_given"), F.col("_blocks") - 1)).alias("block"))
-    closing = closing.select("source", "block", (F.lit(slots) + F.col("block")).alias("slot"))
+    closing = short.where("_given < _blocks").select("source", "_given", F.explode(F.sequence(F.col("_given"), F.col("_blocks") - 1)).alias("block"))
+    closing = closing.select("source", "block", (F.lit(slots) + F.col("block") - F.col("_given")).alias("slot"))
     return ranked.where("block < _blocks").select("source", "block", "slot").unionByName(closing)
 
 
@@ -106,12 +106,13 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def mix_schedule(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """(slot, source, block, row, size, words): the words of each document that each slot takes.
+    """(slot, source, block, row, doc_id, size, turn, words): the words of each document that each slot takes.
 
     ``sized`` comes from :func:`measured`. A source's documents follow one
     another in a fixed shuffled order, again and again up to its target, and
     this run of words is cut into equal blocks. Long documents spread over
-    several blocks, and short ones share a block.
+    several blocks, and short ones share a block. ``turn`` counts from 0 how
+    often the source has started over.
     """
     rows, words = sized.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     block = min(MAX_BLOCK_WORDS, max(1, -(-words // SLOTS)))
@@ -124,41 +125,55 @@ def mix_schedule(sized: DataFrame, targets: DataFrame) -> DataFrame:
     runs = runs.withColumn("_to", F.least(F.col("_from") + F.col("size"), F.col("_goal")))
     pieces = runs.withColumn("_block", F.explode(F.sequence(F.floor(F.col("_from") / block), F.floor((F.col("_to") - 1) / block))))
     words_here = F.least("_to", (F.col("_block") + 1) * block) - F.greatest("_from", F.col("_block") * block)
-    pieces = pieces.select("_source", "_block", "row", "doc_id", "size", words_here.alias("words"))
+    pieces = pieces.select("_source", "_block", "row", "doc_id", "size", F.col("_pass").alias("turn"), words_here.alias("words"))
     schedule = slot_schedule(targets, slots, block)
     return pieces.join(schedule, F.col("_source").eqNullSafe(F.col("source")) & (F.col("_block") == F.col("block"))).drop("_source", "_block")
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """(doc_id, size, source, source_size, target, taken) per document: the words that the mix takes of it.
-
-    ``docs`` needs doc_id, text and source; other columns are ignored. A null or
-    empty text has size 0 and is never taken; null sources form one source;
-    repeated rows count each by itself; an empty table gives an empty one.
-    """
+def mix_turns(docs: DataFrame, weights: tuple[float, ...], max_repeats: int) -> DataFrame:
+    """:func:`mix_sources` with ``slots`` in place of ``slot``: where each turn of the document begins, null for turns that don't come."""
     sized = measured(docs)
     targets = written(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats), "mix_targets")
-    taken = mix_schedule(sized, targets).groupBy("row").agg(F.sum("words").alias("taken"))
+    begins = F.array(*[F.min(F.when(F.col("turn") == n, F.col("slot"))) for n in range(max_repeats)])
+    taken = mix_schedule(sized, targets).groupBy("row").agg(F.sum("words").alias("taken"), begins.alias("slots"))
     goal = targets.withColumnRenamed("source", "_source")
     return (
         sized.join(goal, F.col("source").eqNullSafe(F.col("_source")))
         .join(taken, "row", "left")
-        .select("doc_id", "size", "source", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        .select("doc_id", "size", "source", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "slots")
     )
 
 
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """(doc_id, size, source, source_size, target, taken, slot) per document: the words that the mix takes of it, and from where on.
+
+    ``docs`` needs doc_id, text and source; other columns are ignored. A null or
+    empty text has size 0 and is never taken; null sources form one source;
+    repeated rows count each by itself; an empty table gives an empty one.
+    ``slot`` is the document's first place in the mix, null if it isn't taken.
+    """
+    return mix_turns(docs, weights, max_repeats).withColumn("slot", F.col("slots")[0]).drop("slots")
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, with their own columns: one row for each time that the mix takes a document.
+    """The documents of the mix, with their own columns and in its order: one row for each time that the mix takes a document.
 
-    A document that a source's target cuts off is taken whole. Rows that share
-    a doc_id share their words evenly. Documents without words (a null, empty or
+    Partitions, and so the files that they are written to, follow one another
+    in the mix, and any stretch of them holds the sources in proportion. A
+    document that a source's target cuts off is taken whole. Rows that share a
+    doc_id share their words evenly. Documents without words (a null, empty or
     blank text) are left out; an empty table gives an empty one.
     """
-    columns = docs.columns
-    taken = mix_sources(docs).where("size > 0").groupBy("doc_id").agg(F.ceil(F.sum("taken") / F.sum("size")).cast("int").alias("_times"))
-    taken = taken.where("_times > 0").withColumnRenamed("doc_id", "_doc_id")
-    times = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-    return times.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*columns)
+    times = F.ceil(F.sum("taken") / F.sum("size")).cast("int")
+    begins = F.array(*[F.min(F.col("slots")[n]) for n in range(MAX_REPEATS)])
+    taken = mix_turns(docs, WEIGHTS, MAX_REPEATS).where("size > 0").groupBy("doc_id").agg(times.alias("times"), begins.alias("slots"))
+    turns = written(taken.where("times > 0").select(F.col("doc_id").alias("_doc_id"), F.explode(F.slice("slots", 1, F.col("times"))).alias("_slot")), "mix_turns")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    end = turns.agg(F.coalesce(F.max("_slot"), F.lit(0)) + 1).first()[0]
+    mixed = docs.join(turns, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
+    # slots hold equal numbers of words, so equal ranges of them make even partitions without sampling the texts
+    ranges = mixed.repartitionById(parts, F.floor(F.col("_slot") * parts / end).cast("int"))
+    return ranges.sortWithinPartitions("_slot", "_doc_id").select(*docs.columns)
 
 
 def mix_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driveline.llm.store import running_total, spot, written
+from driveline.llm.store import running_total, spot, with_place, written
 from driveline.llm.tokens import token_counts, tokenizer_file
 from driveline.sources.tables import load
 
@@ -48,22 +48,25 @@ def bucket_bounds(histogram: dict[int, int], buckets: int) -> list[int]:
     return sorted(bounds)
 
 
-def pack(lengths: DataFrame, context: int = CONTEXT, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
+def pack(
+    lengths: DataFrame, context: int = CONTEXT, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS, order: str | None = None
+) -> DataFrame:
     """(doc_id, first_token, n_tokens, padded_to, batch, place) for every piece of every document.
 
     ``lengths`` has doc_id and n_tokens. Each batch holds as many sequences of
     its bucket as ``batch_tokens`` allows, one at least; only a bucket's last
-    batch can be short. Documents without tokens (null or 0) have no piece; rows
+    batch can be short. Documents are shuffled, or follow one another by the
+    column ``order``, evenly spread from 0 to below 1. Documents without tokens (null or 0) have no piece; rows
     that repeat are packed each by itself; other columns are ignored.
     """
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(context).cast("long")))
-    pieces = lengths.where("n_tokens > 0").select(F.monotonically_increasing_id().alias("_row"), "doc_id", "n_tokens", starts.alias("first_token"))
+    pieces = lengths.where("n_tokens > 0").select(F.monotonically_increasing_id().alias("_row"), "doc_id", "n_tokens", starts.alias("first_token"), (F.col(order) if order else F.lit(None).cast("double")).alias("_order"))
     pieces = written(pieces.withColumn("n_tokens", F.least(F.lit(context), F.col("n_tokens") - F.col("first_token"))), "pack_pieces")
     # at most `context` rows, whatever the number of documents
     histogram = {r["n_tokens"]: r["count"] for r in pieces.groupBy("n_tokens").count().collect()}
     bounds = bucket_bounds(histogram, buckets) or [context]
     padded = F.coalesce(*[F.when(F.col("n_tokens") <= b, F.lit(b)) for b in bounds])
-    placed = pieces.withColumn("padded_to", padded).withColumn("_spread", spot(F.col("doc_id"), F.col("first_token"), F.col("_row")))
+    placed = pieces.withColumn("padded_to", padded).withColumn("_spread", F.coalesce("_order", spot(F.col("doc_id"), F.col("first_token"), F.col("_row"))))
     parts = max(1, sum(histogram.values()) // PART_ROWS)
     numbered = running_total(placed, ["padded_to"], "_spread", ["doc_id", "first_token", "_row"], F.lit(1), "_number", parts)
     per_batch = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("padded_to")))
@@ -76,6 +79,15 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     return pack(docs.select("doc_id", token_counts(docs["text"], tokenizer).alias("n_tokens")))
 
 
+def pack_in_order(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """:func:`pack_documents` for documents read from Parquet files, which keep the order of the files inside each bucket.
+
+    The batches of a mixed corpus thus hold its sources in the mix's proportions.
+    """
+    placed = with_place(docs.select("doc_id", "text"), "_place")
+    return pack(placed.select("doc_id", token_counts(F.col("text"), tokenizer).alias("n_tokens"), "_place"), order="_place")
+
+
 def pack_documents_job(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Pack the whole corpus into batches of 65,536 tokens."""
     return pack_documents(load(spark, tables_dir, "documents"), tokenizer or tokenizer_file())

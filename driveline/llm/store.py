@@ -22,6 +22,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_place(df: DataFrame, out: str) -> DataFrame:
+    """Add ``out``: how far down its table each row stands, from 0 to below 1, in the order in which the rows were written.
+
+    ``df`` must have been read from Parquet files. The offsets come from one row
+    for each file.
+    """
+    file = df.metadataColumn("_metadata")
+    rows = df.select("*", file["file_path"].alias("_file"), file["row_index"].alias("_index"))
+    files = rows.groupBy(F.col("_file").alias("_name")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_name").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = files.select("_name", F.coalesce(before, F.lit(0)).alias("_before"), F.sum("_rows").over(Window.partitionBy()).alias("_all"))
+    place = (F.col("_before") + F.col("_index")) / F.col("_all")
+    return rows.join(offsets, F.col("_file") == F.col("_name")).select(*df.columns, place.alias(out))
+
+
 def open_folder(uri: str):
     """(filesystem, path) of a folder that every executor can reach, from its URI."""
     from pyarrow import fs
