@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driveline.llm.mixing import mixed_documents
-from driveline.llm.packing import pack_documents
+from driveline.llm.packing import pack_in_order
 from driveline.llm.quality import keep_good
 from driveline.llm.simhash import keep_one
 from driveline.llm.site_lines import drop_boilerplate
@@ -34,13 +34,13 @@ def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the weighted mix of sources takes them."""
+    """Documents as often as the weighted mix of sources takes them, in the order of the mix."""
     return mixed_documents(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pieces of the documents, each with its batch and its place there."""
-    return pack_documents(docs, tokenizer_file())
+    """Pieces of the documents, each with its batch and its place there; ``docs`` must come from Parquet files, whose order the batches keep."""
+    return pack_in_order(docs, tokenizer_file())
 
 
 STAGES = [
