@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from driveline.functions.columns import HORIZON_LABELS
 from driveline.models import remaining_life as rl
-from driveline.plans.fleet_risk import remaining_life
+from driveline.operators.separation import separation
+from driveline.plans.fleet_risk import readings_before_failure, remaining_life
 
 SCHEMA = "date DATE, serial_number STRING, model STRING, capacity_bytes BIGINT, failure INT, smart_5_raw BIGINT, smart_9_raw BIGINT"
 SMART = ["smart_5_raw", "smart_9_raw"]
@@ -61,3 +62,23 @@ def test_expected_failures_sum_the_chances_of_each_interval(spark):
     got = rl.expected_failures(table, HORIZON_LABELS[:4]).collect()
     assert [r.time_interval for r in got] == HORIZON_LABELS[:4] and {r.disks_in_service for r in got} == {2}
     assert [r.expected_failures for r in got] == pytest.approx([0.4, 0.1, 0.2, 0.7])
+
+
+def test_separation_equals_a_count_of_all_pairs(spark):
+    rng, big = random.Random(4), 2**60
+    pick = lambda: rng.choice([None, 0, -1, 5, 5, 7, big, big + 1])
+    rows = [(rng.random() < 0.3, pick(), rng.choice([None, float("nan"), 0.0, -0.0, 1.5, float("inf")]), None) for _ in range(300)]
+    table = spark.createDataFrame(rows, "hot BOOLEAN, a BIGINT, b DOUBLE, c BIGINT").repartition(5)
+    got = {r.name: (r.marked, r.others, r.separation) for r in separation(table, ["a", "b", "c"], "hot").collect()}
+    for i, name in enumerate("ab", start=1):
+        hot, cold = ([r[i] for r in rows if r[0] == kind and r[i] is not None and r[i] == r[i]] for kind in (True, False))
+        won = sum((x > y) + (x == y) / 2 for x in hot for y in cold)
+        assert got[name] == (len(hot), len(cold), pytest.approx(won / len(hot) / len(cold)))
+    assert got["c"] == (0, 0, None)
+
+
+def test_rising_sectors_warn_of_failures(spark):
+    rows = fleet(spark, disks=150)
+    got = {r.smart_column: r for r in readings_before_failure(rows, SMART).collect()}
+    assert got["smart_5_raw"].separation > 0.6 and got["smart_5_raw"].warning_rows > 0
+    assert {(r.warning_rows, r.separation) for r in readings_before_failure(rows.limit(0), SMART).collect()} == {(0, None)}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from driveline.plans import forecast, lifetimes, preparation, snapshots, training
+from driveline.plans import fleet_risk, forecast, lifetimes, preparation, snapshots, training
 from tests.conftest import duck_over
 from tests.helpers import bag_of
 
@@ -35,6 +35,7 @@ CASES = [
     (lifetimes.failure_rate_and_spares_job, lifetimes.FAILURE_RATE_AND_SPARES_SQL),
     (training.training_table_with_statistics_job, training.TRAINING_TABLE_WITH_STATISTICS_SQL),
     (forecast.fleet_forecast_by_model_family_job, forecast.FLEET_FORECAST_BY_MODEL_FAMILY_SQL),
+    (fleet_risk.readings_before_failure_job, fleet_risk.READINGS_BEFORE_FAILURE_SQL),
     (forecast.horizon_buckets_job, forecast.HORIZON_BUCKETS_SQL),
     (forecast.fleet_forecast_job, forecast.FLEET_FORECAST_SQL),
     (forecast.fleet_forecast_by_terabytes_job, forecast.FLEET_FORECAST_BY_TERABYTES_SQL),
