@@ -33,6 +33,7 @@ def with_place(df: DataFrame, out: str) -> DataFrame:
     files = rows.groupBy(F.col("_file").alias("_name")).agg(F.count(F.lit(1)).alias("_rows"))
     before = F.sum("_rows").over(Window.orderBy("_name").rowsBetween(Window.unboundedPreceding, -1))
     offsets = files.select("_name", F.coalesce(before, F.lit(0)).alias("_before"), F.sum("_rows").over(Window.partitionBy()).alias("_all"))
+    offsets = written(offsets, "file_rows")  # of known size, so that rows needn't be shuffled to meet it
     place = (F.col("_before") + F.col("_index")) / F.col("_all")
     return rows.join(offsets, F.col("_file") == F.col("_name")).select(*df.columns, place.alias(out))
 
