@@ -8,7 +8,7 @@ from driveline.models import ensemble as en
 from driveline.models import learners as lrn
 from driveline.models import regression as rg
 from driveline.models.features import TREE_FEATURES, category_slots, encoder, feature_spec
-from driveline.models.trees import boost_from_median
+from driveline.models.trees import boost_from_median, nearest
 from driveline.operators.prepare import train_test_split
 
 SCHEMA = (
@@ -156,3 +156,10 @@ def test_time_budget_keeps_one_candidate(spark):
     table = planted(spark, n=120)
     result = rg.fit_lifetime_model(table, time_limit=0.0)
     assert result.leaderboard.count() >= 1
+
+
+def test_values_snap_to_the_nearest_point(spark):
+    points = [[1.0, 2.0, 4.0], [], [5.0], [float(p) for p in range(500)]]
+    rows = [(1, [0.0, 7.3, 9.0, 250.4]), (2, [1.5, 0.0, 5.0, 0.5]), (3, [3.1, -1.0, -9.0, 1e9]), (4, [3.0, 2.0, float("nan"), float("nan")])]
+    got = spark.createDataFrame(rows, "id INT, v ARRAY<DOUBLE>").select("id", nearest(F.col("v"), points).alias("v")).orderBy("id").collect()
+    assert [r.v for r in got] == [[1.0, 7.3, 5.0, 250.0], [1.0, 0.0, 5.0, 0.0], [4.0, -1.0, 5.0, 499.0], [2.0, 2.0, 5.0, 499.0]]
