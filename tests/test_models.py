@@ -163,3 +163,10 @@ def test_values_snap_to_the_nearest_point(spark):
     rows = [(1, [0.0, 7.3, 9.0, 250.4]), (2, [1.5, 0.0, 5.0, 0.5]), (3, [3.1, -1.0, -9.0, 1e9]), (4, [3.0, 2.0, float("nan"), float("nan")])]
     got = spark.createDataFrame(rows, "id INT, v ARRAY<DOUBLE>").select("id", nearest(F.col("v"), points).alias("v")).orderBy("id").collect()
     assert [r.v for r in got] == [[1.0, 7.3, 5.0, 250.0], [1.0, 0.0, 5.0, 0.0], [4.0, -1.0, 5.0, 499.0], [2.0, 2.0, 5.0, 499.0]]
+
+
+def test_few_rows_are_fitted_in_few_tasks(spark):
+    rows = spark.range(en.TASK_ROWS + 1).repartition(7)
+    parts = en.in_few_parts(rows)
+    assert parts.rdd.getNumPartitions() == 2 and parts.count() == en.TASK_ROWS + 1
+    assert en.in_few_parts(rows.limit(0)).count() == 0
