@@ -1,8 +1,10 @@
 """Batch-keyed history of snapshot rows, the shared state of the snapshot streams.
 
 Each batch's rows, reduced to one per disk and day, are written under
-``batch=<id>/date=<day>``. The history as of a batch is every folder with a
-smaller id; reading it for a few days prunes on both partition columns.
+``batch=<id>``, sorted by day within each file. The history as of a batch is
+every folder with a smaller id; reading it for a few days skips the files and
+pages that hold only other days. A folder for each day would take a file for
+each day and task, mostly tiny ones.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ BATCH = "batch"
 
 def write_batch(rows: DataFrame, history: str, batch_id: int, smart: list[str]) -> None:
     """Store one batch's deduplicated rows (replacing a half-written attempt of the same batch)."""
-    name_flags(rows.drop("file_date"), smart).write.mode("overwrite").partitionBy(DATE).parquet(f"{history}/{BATCH}={batch_id}")
+    ordered = name_flags(rows.drop("file_date"), smart).sortWithinPartitions(DATE, KEY)
+    ordered.write.mode("overwrite").parquet(f"{history}/{BATCH}={batch_id}")
 
 
 def read_before(spark: SparkSession, history: str, batch_id: int, days: list | None = None) -> DataFrame | None:
@@ -55,7 +58,7 @@ def current_rows(
 ) -> DataFrame:
     """History through ``through_batch`` with one row per disk and day (latest load wins).
 
-    ``days`` keeps only those days; ``after`` only days after it (both prune date folders).
+    ``days`` keeps only those days; ``after`` only days after it (both skip files of other days).
     """
     df = read_named_rows(spark, history, smart)[0].where(F.col(BATCH) <= through_batch)
     if days is not None:

@@ -134,3 +134,14 @@ def test_rows_count_once_however_late_their_file_is_listed(spark, scratch):
     rows = snapshot_rows_internal(drive_days, day_files)[0]
     assert bag_of(episodes.collect()) == bag_of(ep.failure_episodes(rows).collect())
     assert bag_of(counts.collect()) == bag_of(rows.groupBy("serial_number").count().collect())
+
+
+def test_a_batch_stores_no_more_files_than_its_tasks_write(spark, scratch):
+    """Ten days in one batch lie together in the history."""
+    drive_days, day_files = _fleet(spark)
+    smart = header_smart_columns(day_files, drive_days)
+    _land(spark, drive_days, scratch + "/landing")
+    ss.appearance_counts_stream(spark, scratch + "/landing/arrival=*", day_files, smart, scratch + "/state", scratch + "/ckpt", files_per_trigger=20)
+    stored = spark.read.parquet(scratch + "/state/history")
+    assert stored.select("date").distinct().count() == 10
+    assert len(stored.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
