@@ -145,3 +145,13 @@ def test_a_batch_stores_no_more_files_than_its_tasks_write(spark, scratch):
     stored = spark.read.parquet(scratch + "/state/history")
     assert stored.select("date").distinct().count() == 10
     assert len(stored.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_compaction_reads_back_only_days_delivered_again(spark, scratch, monkeypatch):
+    drive_days, day_files = _fleet(spark)
+    smart = header_smart_columns(day_files, drive_days)
+    _land(spark, drive_days, scratch + "/landing")
+    read, current_rows = [], ss.hs.current_rows
+    monkeypatch.setattr(ss.hs, "current_rows", lambda *args: read.append(args[-1]) or current_rows(*args))
+    ss.compact_stream(spark, scratch + "/landing/arrival=*", day_files, smart, scratch + "/state", scratch + "/table", scratch + "/ckpt", files_per_trigger=4)
+    assert read == [[dt.date(2023, 3, 5)]]
