@@ -137,7 +137,7 @@ def test_rows_count_once_however_late_their_file_is_listed(spark, scratch):
 
 
 def test_a_batch_stores_no_more_files_than_its_tasks_write(spark, scratch):
-    """Ten days in one batch lie together in the history."""
+    """Ten days in one batch lie together in the history, and counting keeps no readings there."""
     drive_days, day_files = _fleet(spark)
     smart = header_smart_columns(day_files, drive_days)
     _land(spark, drive_days, scratch + "/landing")
@@ -145,6 +145,7 @@ def test_a_batch_stores_no_more_files_than_its_tasks_write(spark, scratch):
     stored = spark.read.parquet(scratch + "/state/history")
     assert stored.select("date").distinct().count() == 10
     assert len(stored.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert not set(smart) & set(stored.columns)
 
 
 def test_compaction_reads_back_only_days_delivered_again(spark, scratch, monkeypatch):
