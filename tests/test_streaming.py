@@ -2,11 +2,15 @@ import datetime as dt
 import os
 import random
 import time
+from unittest.mock import MagicMock
+
+from pyspark.sql import Row
 
 from driveline.operators import episodes as ep
 from driveline.plans.training import build_training_table
 from driveline.sources.snapshots import header_smart_columns, read_snapshot_tree, snapshot_rows_internal
 from driveline.streaming import snapshot_streams as ss
+from driveline.streaming.episode_state import DiskEpisodes
 from tests.fleet_fixtures import DAY_FILES_SCHEMA, DRIVE_DAYS_SCHEMA, HEADER, day_path
 from tests.helpers import bag_of
 
@@ -156,3 +160,13 @@ def test_compaction_reads_back_only_days_delivered_again(spark, scratch, monkeyp
     monkeypatch.setattr(ss.hs, "current_rows", lambda *args: read.append(args[-1]) or current_rows(*args))
     ss.compact_stream(spark, scratch + "/landing/arrival=*", day_files, smart, scratch + "/state", scratch + "/table", scratch + "/ckpt", files_per_trigger=4)
     assert read == [[dt.date(2023, 3, 5)]]
+
+
+def test_a_batch_of_days_costs_a_disk_few_calls_to_the_state_store():
+    handle, processor = MagicMock(), DiskEpisodes()
+    handle.getValueState.return_value.get.return_value = None
+    processor.init(handle)
+    rows = [Row(serial_number="D", day=d, loaded=d, file_path="f", model="M", capacity_bytes=1, failure=int(d == 29)) for d in range(30)]
+    assert [(r.start_day, r.failure_day) for r in processor.handleInputRows(("D",), iter(rows), None)] == [(0, 29)]
+    states = (handle.getValueState, handle.getListState, handle.getMapState)
+    assert sum(len(s.return_value.method_calls) for s in states) <= 3
