@@ -22,7 +22,12 @@ BATCH = "batch"
 def write_batch(rows: DataFrame, history: str, batch_id: int, smart: list[str]) -> None:
     """Store one batch's deduplicated rows (replacing a half-written attempt of the same batch)."""
     ordered = name_flags(rows.drop("file_date"), smart).sortWithinPartitions(DATE, KEY)
-    ordered.write.mode("overwrite").parquet(f"{history}/{BATCH}={batch_id}")
+    write_part(ordered, history, batch_id)
+
+
+def write_part(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Store what one batch adds to ``table``, replacing an earlier attempt of the same batch."""
+    rows.write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
 
 
 def read_before(spark: SparkSession, history: str, batch_id: int, days: list | None = None) -> DataFrame | None:

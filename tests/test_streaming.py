@@ -5,6 +5,7 @@ import time
 from unittest.mock import MagicMock
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from driveline.operators import episodes as ep
 from driveline.plans.training import build_training_table
@@ -170,3 +171,18 @@ def test_a_batch_of_days_costs_a_disk_few_calls_to_the_state_store():
     assert [(r.start_day, r.failure_day) for r in processor.handleInputRows(("D",), iter(rows), None)] == [(0, 29)]
     states = (handle.getValueState, handle.getListState, handle.getMapState)
     assert sum(len(s.return_value.method_calls) for s in states) <= 3
+
+
+def test_rows_of_listed_files_pass_without_being_kept(spark, scratch):
+    """Every file is listed in the first batch, some long before their rows are loaded."""
+    drive_days, day_files = _fleet(spark)
+    smart = header_smart_columns(day_files, drive_days)
+    _land(spark, drive_days, scratch + "/landing")
+    early = day_files.withColumn("modified_at", F.expr("modified_at - INTERVAL 100 DAYS"))
+    early.write.parquet(scratch + "/lists")
+    listing = spark.readStream.schema(DAY_FILES_SCHEMA).parquet(scratch + "/lists")
+    counts = ss.appearance_counts_stream(spark, scratch + "/landing/arrival=*", listing, smart, scratch + "/state", scratch + "/ckpt", files_per_trigger=4)
+    rows = snapshot_rows_internal(drive_days, day_files)[0]
+    assert bag_of(counts.collect()) == bag_of(rows.groupBy("serial_number").count().collect())
+    assert not os.path.exists(scratch + "/ckpt/state")
+    assert spark.read.parquet(scratch + "/state/waiting").count() == 0
