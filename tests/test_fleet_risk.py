@@ -49,6 +49,25 @@ def test_observed_months_of_each_look(spark):
         assert r._exposed == min(30, r._days - r.days_ahead) and r._rate * r._exposed == pytest.approx(float(r._days - r.days_ahead <= 30))
 
 
+def test_the_farthest_month_takes_in_all_later_ones(spark):
+    seen = spark.createDataFrame([("a", 100, 1), ("b", 100, 0), ("c", 20, 1), ("d", 31, 1)], "disk STRING, _days INT, _failed INT")
+    sums = [F.sum("_exposed").alias("days"), F.sum(F.col("_exposed") * F.col("_rate")).alias("failures")]
+    each = rl.months_ahead(seen).withColumn(rl.AHEAD, F.least(rl.AHEAD, F.lit(30))).groupBy("disk", rl.AHEAD).agg(*sums)
+    together = rl.months_ahead(seen, 30)
+    assert together.count() == 7 == each.count()
+    assert {tuple(r) for r in together.groupBy("disk", rl.AHEAD).agg(*sums).collect()} == {tuple(r) for r in each.collect()}
+
+
+def test_the_forest_reads_few_partitions_and_one_row_for_all_far_months(spark, monkeypatch):
+    fitted = []
+    fit = rl.RandomForestRegressor.fit
+    monkeypatch.setattr(rl.RandomForestRegressor, "fit", lambda self, df: fitted.append((df.rdd.getNumPartitions(), df.count())) or fit(self, df))
+    rows = fleet(spark, disks=40).repartition(8)
+    assert rl.fit_failure_rates(rows, SMART, trees=2, depth=2)
+    every_month = rl.months_ahead(rl.looks(rows)).count()
+    assert fitted[0][0] == 1 and fitted[0][1] < 0.9 * every_month
+
+
 def test_a_fleet_without_history_has_no_chances_to_fail(spark, scratch):
     rows = fleet(spark, disks=5, days=1)
     got = remaining_life(rows, SMART, scratch + "/one")

@@ -170,3 +170,7 @@ def test_few_rows_are_fitted_in_few_tasks(spark):
     parts = en.in_few_parts(rows)
     assert parts.rdd.getNumPartitions() == 2 and parts.count() == en.TASK_ROWS + 1
     assert en.in_few_parts(rows.limit(0)).count() == 0
+
+
+def test_many_rows_are_fitted_in_a_task_for_each_core_unless_they_take_too_much_memory():
+    assert [en.fit_tasks(n, 12) for n in (0, 1, 5_001, 1_800_000, 3_000_001)] == [1, 1, 2, 12, 24]
