@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from driveline.models import ensemble as en
 from driveline.models import learners as lrn
 from driveline.models import regression as rg
-from driveline.models.features import category_slots, encoder, feature_spec
+from driveline.models.features import LINEAR_FEATURES, TREE_FEATURES, category_slots, encoder, feature_spec
 from driveline.operators.prepare import train_test_split
 from driveline.plans.modeling import experiment_rows
 from driveline.schema import KEY, LABEL
-from driveline.session import new_run_dir
+from driveline.session import checkpoint_dir, new_run_dir
 from driveline.sources.tables import load
 
 BLEND_STEPS = 50
@@ -45,9 +45,12 @@ def fit_blend(rows: DataFrame, learners: list[lrn.Learner], folds: int, model_pa
     The saved predictor holds the candidates with a weight, fitted on all ``rows``.
     """
     enc = encoder(feature_spec(rows, drop_sparse=False)).fit(rows)
-    encoded, slots = enc.transform(rows).cache(), category_slots(enc)
-    bags = en.bag(learners, encoded, folds, 1, slots)
-    errors = rows.select(KEY, LABEL)
+    checkpoint_dir(rows.sparkSession)
+    table = enc.transform(rows).select(KEY, LABEL, TREE_FEATURES, LINEAR_FEATURES)
+    encoded, slots = en.in_few_parts(en.with_fold_columns(table, folds, 1, lrn.SEED)), category_slots(enc)
+    bags = en.bag(learners, encoded, folds, 1, slots, lrn.SEED)
+    encoded.cache()  # bagging has let go of it
+    errors = encoded.select(KEY, LABEL)
     for i, b in enumerate(bags):
         errors = errors.join(b.oof.select(KEY, F.col("oof_prediction").alias(f"p{i}")), KEY)
     n = range(len(learners))
