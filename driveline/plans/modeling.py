@@ -14,9 +14,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driveline.models import ensemble as en
 from driveline.models import learners as lrn
 from driveline.models import regression as rg
-from driveline.models.features import TREE_FEATURES, category_slots, encoder, feature_spec
+from driveline.models.features import LINEAR_FEATURES, TREE_FEATURES, category_slots, encoder, feature_spec
 from driveline.models.trees import boost_from_median
 from driveline.functions import failure_flag
 from driveline.operators import forecast as fc
@@ -26,7 +27,7 @@ from driveline.plans.forecast import write_forecast
 from driveline.plans.snapshots import read_snapshot_tree_job, snapshot_rows_and_columns
 from driveline.plans.training import build_training_table
 from driveline.schema import DATE, FAILURE, KEY, LABEL
-from driveline.session import new_run_dir, stable_dir
+from driveline.session import checkpoint_dir, new_run_dir, stable_dir
 from driveline.sources import stores
 from driveline.sources.csv_days import read_csv_table
 from driveline.sources.tables import load
@@ -242,7 +243,8 @@ def fit_model_families_job(spark: SparkSession, tables_dir: str, models_dir: str
     val = split.where(F.col("split") == "test").drop("split")
     spec = feature_spec(rows, drop_sparse=False)
     enc = encoder(spec).fit(train)
-    train_enc, val_enc = enc.transform(train).cache(), enc.transform(val).cache()
+    checkpoint_dir(spark)
+    train_enc, val_enc = (en.in_few_parts(enc.transform(x).select(LABEL, TREE_FEATURES, LINEAR_FEATURES)).cache() for x in (train, val))
     fitted = rg.fit_candidates(train_enc, val_enc, lrn.family_candidates(), category_slots(enc), "rmse")
     models_dir = models_dir or new_run_dir(spark, "model_families")
     for f in fitted:

@@ -11,6 +11,7 @@ from driveline.models import learners as lrn
 from driveline.models import regression as rg
 from driveline.models.features import category_slots, encoder, feature_spec
 from driveline.plans import selection as sel
+from driveline.plans.modeling import fit_model_families_job
 from tests.test_models import planted
 
 
@@ -33,6 +34,23 @@ def test_saved_blend_scores_with_the_weighted_mean(spark, scratch):
     assert scored.where(F.abs(F.col("prediction") - mean) > 1e-6).isEmpty()
 
 
+class Fitted(Exception):
+    """Ends a job at its first fit, with the number of partitions that the fit reads."""
+
+
+@pytest.mark.parametrize("job", ["blend", "families"])
+def test_few_shuffled_rows_are_fitted_in_one_task(spark, scratch, monkeypatch, job):
+    def fit(learner, encoded, *args, **kw):
+        raise Fitted(encoded.rdd.getNumPartitions())
+
+    monkeypatch.setattr(rg, "fit_learner", fit)
+    rows = planted(spark, n=200).where("hard_live_cost IS NOT NULL").repartition(6)
+    rows.write.parquet(scratch + "/training_disks.parquet")
+    with pytest.raises(Fitted) as found:
+        sel.fit_blend(rows, [lrn.linear()], 2, scratch + "/blend") if job == "blend" else fit_model_families_job(spark, scratch, scratch + "/models")
+    assert found.value.args == (1,)
+
+
 def test_useless_upper_levels_are_not_chosen(spark, monkeypatch):
     """The second level is made to fit its own rows only: its out-of-fold error is best, its error on new rows worst."""
     rows = planted(spark, n=150).where("hard_live_cost IS NOT NULL")
